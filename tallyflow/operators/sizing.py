@@ -1,0 +1,25 @@
+"""Broadcast a join side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every executor as a broadcast join side.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows. Stops reading after ``limit + 1`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    Larger inputs are returned unmarked, so the planner falls back to a shuffled join (with adaptive
+    skew handling) instead of shipping an unbounded table to every executor.
+    """
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
