@@ -381,6 +381,22 @@ WHERE rank <= 3
 
 # ----------------------------------------------------------------------------- database snapshots
 
+def jdbc_snapshot_writer(spark: SparkSession, url: str, table: str, properties: dict | None = None):
+    """Batch function appending each batch to a database table tagged with its ``batch_id``.
+
+    The rows of that ``batch_id`` are deleted first, so a retried batch replaces its own snapshot
+    instead of adding a second one.
+    """
+    from tallyflow.sources.jdbc import execute_update, write_jdbc
+
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        execute_update(spark, url, f'DELETE FROM {table} WHERE "batch_id" = ?', [int(batch_id)], properties)
+        snapshot = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns)
+        write_jdbc(snapshot, url, table, properties, mode="append")
+
+    return write_snapshot
+
+
 def persisted_word_count(spark: SparkSession, folder: str, url: str, table: str, checkpoint: str,
                          properties: dict | None = None) -> DataFrame:
     """Running word totals over text files landing in ``folder``, one batch per file; after every
@@ -389,18 +405,12 @@ def persisted_word_count(spark: SparkSession, folder: str, url: str, table: str,
     A retried batch first deletes the rows of its own ``batch_id``, so each batch leaves exactly one
     snapshot. Returns the table read back.
     """
-    from tallyflow.sources.jdbc import execute_update, read_jdbc, write_jdbc
+    from tallyflow.sources.jdbc import read_jdbc
 
     lines = text_file_stream(spark, folder, max_files_per_trigger=1)
     counts = lines.select(F.explode(split_tokens("value")).alias("word")) \
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        execute_update(spark, url, f'DELETE FROM {table} WHERE "batch_id" = ?', [int(batch_id)], properties)
-        snapshot = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count")
-        write_jdbc(snapshot, url, table, properties, mode="append")
-
-    foreach_batch(counts, write_snapshot, checkpoint, "complete")
+    foreach_batch(counts, jdbc_snapshot_writer(spark, url, table, properties), checkpoint, "complete")
     stored = read_jdbc(spark, url, table, properties, push_down_predicate=False)
     return stored.select(F.col("batch_id").cast("bigint"), F.col("word").cast("string"),
                          F.col("count").cast("bigint"))
