@@ -69,3 +69,56 @@ def heavy_hitters(df: DataFrame, column: str, counters: int = 200) -> DataFrame:
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInArrow(
         _summarise(column, counters), "item string, count bigint")
     return summaries.groupBy("item").agg(F.sum("count").alias("count"))
+
+
+def windowed_misra_gries_state(window_col: str, item: str, counters: int, window_ms: int):
+    """State function for ``applyInPandasWithState`` keeping Misra-Gries summaries of open windows.
+
+    The group key is a shard id; its state holds, for every window still open (window start in
+    ``window_col``, epoch microseconds), at most ``counters`` (item, count) pairs. State size is
+    bounded by (open windows) x ``counters`` whatever the volume or number of distinct items. Rows
+    arrive in Arrow-sized batches and are folded in one batch at a time. Once the watermark passes a
+    window's end (start + ``window_ms``), its summary is emitted as ``(shard, window, item, count)``
+    rows and dropped; rows of windows that closed earlier are late and are discarded.
+    """
+    import pandas as pd
+
+    def reduce_per_window(held: pd.DataFrame) -> pd.DataFrame:
+        sizes = held.groupby(window_col)[item].transform("size")
+        if (sizes <= counters).all():
+            return held
+        cut = held.groupby(window_col)["count"].transform(
+            lambda c: c.nlargest(counters + 1).iloc[-1] if len(c) > counters else 0)
+        held = held.assign(count=held["count"] - cut)
+        return held[held["count"] > 0]
+
+    def update(key, batches, state):
+        shard = key[0]
+        watermark_ms = state.getCurrentWatermarkMs()
+        if state.exists:
+            windows, items, counts = state.get
+            held = pd.DataFrame({window_col: list(windows), item: list(items), "count": list(counts)})
+        else:
+            held = pd.DataFrame({window_col: pd.Series([], dtype="int64"), item: pd.Series([], dtype=object),
+                                 "count": pd.Series([], dtype="int64")})
+        if not state.hasTimedOut:
+            for batch in batches:
+                batch = batch[batch[window_col] // 1000 + window_ms > watermark_ms]
+                if batch.empty:
+                    continue
+                counted = batch.groupby([window_col, item]).size().rename("count").reset_index()
+                held = pd.concat([held, counted]).groupby([window_col, item], as_index=False)["count"].sum()
+                held = reduce_per_window(held)
+        closed = held[held[window_col] // 1000 + window_ms <= watermark_ms]
+        held = held[held[window_col] // 1000 + window_ms > watermark_ms]
+        if held.empty:
+            state.remove()
+        else:
+            state.update((held[window_col].astype("int64").tolist(), held[item].tolist(),
+                          held["count"].astype("int64").tolist()))
+            state.setTimeoutTimestamp(int(held[window_col].min() // 1000 + window_ms))
+        if not closed.empty:
+            yield pd.DataFrame({"shard": shard, window_col: closed[window_col].astype("int64"),
+                                item: closed[item], "count": closed["count"].astype("int64")})
+
+    return update

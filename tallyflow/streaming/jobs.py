@@ -414,3 +414,51 @@ def persisted_word_count(spark: SparkSession, folder: str, url: str, table: str,
     stored = read_jdbc(spark, url, table, properties, push_down_predicate=False)
     return stored.select(F.col("batch_id").cast("bigint"), F.col("word").cast("string"),
                          F.col("count").cast("bigint"))
+
+
+# ----------------------------------------------------------------------------- approximate hot products
+
+def approx_hot_products(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                        k: int = TOP_K, counters: int = 100, shards: int = 8, watermark: str = "10 minutes",
+                        length_seconds: int = 60, slide_seconds: int = 10,
+                        max_files_per_trigger: int = 1, trigger: dict | None = None, wait: bool = True):
+    """Estimated top ``k`` products per sliding window of an endless click stream, in bounded state.
+
+    Every click is placed in its ``length / slide`` windows and in one of ``shards`` shards chosen by
+    its click id, so a hot product or a busy window is spread over several tasks. Each shard keeps a
+    Misra-Gries summary of at most ``counters`` products per open window; when the watermark passes
+    a window's end its summaries are emitted, summed per product across shards and ranked. An
+    estimate is never above the true count and at most ``clicks in window / (counters + 1)`` below.
+    Output rows: ``(window_start, window_end, rank, product, click_estimate)`` under
+    ``output/batch_id=<n>``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from tallyflow.operators.sketches import windowed_misra_gries_state
+
+    clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
+    parsed = parse_click_lines(clicks).where(F.col("product").isNotNull()).withWatermark("received_at", watermark)
+    placed = parsed.select(
+        F.unix_micros(F.window("received_at", f"{length_seconds} seconds", f"{slide_seconds} seconds").start)
+        .alias("window_us"),
+        F.pmod(F.xxhash64("click_id"), F.lit(shards)).cast("int").alias("shard"),
+        "product", "received_at")
+    summaries = placed.groupBy("shard").applyInPandasWithState(
+        windowed_misra_gries_state("window_us", "product", counters, length_seconds * 1000),
+        "shard int, window_us long, product string, count long",
+        "windows array<long>, items array<string>, counts array<long>",
+        "append", GroupStateTimeout.EventTimeTimeout)
+
+    def rank(batch: DataFrame) -> DataFrame:
+        merged = batch.groupBy("window_us", "product").agg(F.sum("count").alias("click_estimate"))
+        ranked = top_n_per_group(merged, ["window_us"], "click_estimate", "product", k)
+        return ranked.select(F.timestamp_micros("window_us").alias("window_start"),
+                             F.timestamp_micros(F.col("window_us") + length_seconds * 1_000_000).alias("window_end"),
+                             "rank", "product", "click_estimate")
+
+    query = foreach_batch(summaries, batch_partitions(output, rank), checkpoint, "append",
+                          trigger=trigger, wait=wait)
+    if not wait:
+        return query
+    return read_batches(spark, output, "window_start timestamp, window_end timestamp, rank int, "
+                                       "product string, click_estimate bigint").drop("batch_id")

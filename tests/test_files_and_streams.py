@@ -138,3 +138,59 @@ def test_hot_products_stream_resumes_on_its_checkpoint(spark, tmp_path):
     top = {(r.category, r.product, r["rank"], r.click_count) for r in second.collect()}
     assert top == {("home_office", "lamp", 1, 3), ("home_office", "usb_hub", 2, 2)}
     assert second.select(F.countDistinct("window_start")).first()[0] == 6
+
+
+def _click_files(spark, folder, batches):
+    """Write one Parquet file per batch, with increasing modification times (arrival order)."""
+    schema = "click_id long, received_at timestamp, line string"
+    for i, rows in enumerate(batches):
+        before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        for name in set(os.listdir(folder)) - before:
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(folder, name), (1_700_000_000 + 10 * i,) * 2)
+
+
+def test_watermarked_hot_products_drop_late_clicks(spark, tmp_path):
+    base = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # Click lines made up for the test.
+    early = [(1, base + dt.timedelta(seconds=5), "u1 lamp home"), (2, base + dt.timedelta(seconds=6), "u2 lamp home")]
+    later = [(3, base + dt.timedelta(hours=2), "u3 desk home")]
+    filler = [(6, base + dt.timedelta(hours=2, seconds=30), "u6 desk home")]
+    late = [(4, base + dt.timedelta(seconds=7), "u4 desk home"), (5, base + dt.timedelta(hours=3), "u5 desk home")]
+    src = str(tmp_path / "in")
+    # Windows close in the batch after the watermark passes them; the late click arrives after that.
+    _click_files(spark, src, [early, later, filler, late])
+    out = streams.hot_products_watermarked(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                           watermark="10 minutes")
+    first_windows = out.where(F.col("window_start") < base + dt.timedelta(minutes=5)).collect()
+    assert len(first_windows) == 6
+    assert all(r.product == "lamp" and r.click_count == 2 for r in first_windows)
+
+
+def test_approx_hot_products_within_bound(spark, tmp_path):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2, 10, 0, 0)
+    rows, exact = [], Counter()
+    for i in range(3000):
+        t = base + dt.timedelta(seconds=rnd.randint(0, 25))
+        product = f"p{min(int(rnd.paretovariate(1.2)), 40)}"
+        rows.append((i, t, f"u{i % 50} {product} cat"))
+    # A single late-night click moves the watermark past every window above.
+    rows_last = [(99999, base + dt.timedelta(hours=1), "u0 p1 cat")]
+    src = str(tmp_path / "in")
+    _click_files(spark, src, [rows[:1500], rows[1500:], rows_last])
+    counters = 5
+    out = streams.approx_hot_products(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                      counters=counters, shards=4, watermark="1 minute")
+    got = out.where(F.col("window_start") == base).collect()
+    for _, t, line in rows:
+        if base <= t < base + dt.timedelta(seconds=60):
+            exact[line.split(" ")[1]] += 1
+    n = sum(exact.values())
+    assert len(got) == 3
+    for r in got:
+        assert 0 <= exact[r.product] - r.click_estimate <= n / (counters + 1)
+    assert {r.product for r in got if r["rank"] == 1} == {exact.most_common(1)[0][0]}
