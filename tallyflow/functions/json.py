@@ -45,3 +45,11 @@ def json_field(variant: Column, field: str, type_name: str) -> Column:
     json_type = F.schema_of_variant(F.variant_get(variant, path, "variant"))
     value = F.try_variant_get(variant, path, type_name)
     return F.when(json_type.isin(*_ACCEPTED[type_name]), value)
+
+
+def parse_json_column(text: Column | str, fields: dict[str, str]) -> Column:
+    """A struct of typed fields from a column of JSON strings, e.g. ``{"name": "string",
+    "age": "int"}``; each field follows ``json_field``'s rules. Null when the text is not an object."""
+    doc = parsed_json(text)
+    return F.when(json_is_object(doc),
+                  F.struct(*[json_field(doc, name, type_name).alias(name) for name, type_name in fields.items()]))

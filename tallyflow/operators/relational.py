@@ -168,3 +168,64 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
 def release(df: DataFrame) -> None:
     """Drop a kept DataFrame from memory and disk."""
     df.unpersist()
+
+
+def parse_fields(df: DataFrame, column: str, fields: Sequence[tuple[str, int, str]],
+                 keep: Sequence[str] = (), on_malformed: str = "null") -> DataFrame:
+    """Split a text column at single spaces (Java rules) and take typed fields by position.
+
+    ``fields`` lists ``(name, position, type)`` with type ``"string"`` or ``"int"``; integers are
+    strict (see ``strict_int``). ``on_malformed``: ``"null"`` keeps bad lines with null fields,
+    ``"drop"`` removes lines with a missing or bad field, ``"fail"`` raises on the first one.
+    """
+    from tallyflow.functions.text import field_at, split_tokens, to_int
+
+    tokens = split_tokens(column)
+    policy = "fail" if on_malformed == "fail" else "null"
+    cols = []
+    for name, position, type_name in fields:
+        value = field_at(tokens, position)
+        if type_name == "int":
+            value = to_int(value, on_malformed=policy)
+            if on_malformed == "fail":
+                value = F.when(field_at(tokens, position).isNull(),
+                               F.raise_error(F.lit(f"missing field {position}")).cast("int")).otherwise(value)
+        cols.append(value.alias(name))
+    out = df.select(*keep, *cols)
+    if on_malformed == "drop":
+        out = out.dropna(subset=[name for name, _, _ in fields])
+    return out
+
+
+def explode_tokens(df: DataFrame, column: str, alias: str = "token", keep: Sequence[str] = (),
+                   with_position: bool = False) -> DataFrame:
+    """One row per single-space token of ``column`` (Java split rules), optionally with position."""
+    from tallyflow.functions.text import split_tokens
+
+    if with_position:
+        return df.select(*keep, F.posexplode(split_tokens(column)).alias("position", alias))
+    return df.select(*keep, F.explode(split_tokens(column)).alias(alias))
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str,
+                   args: dict | None = None) -> DataFrame:
+    """Register DataFrames as temporary views and run SQL over them; values in ``args`` are bound
+    as named parameters (``:name``) rather than pasted into the text."""
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args)
+
+
+def join_tables(spark: SparkSession, left: str, right: str, on: str | Sequence[str],
+                condition: Column | None = None) -> DataFrame:
+    """Join two catalog tables by name on equal keys and filter the result."""
+    joined = spark.table(left).join(spark.table(right), on, "inner")
+    return joined.where(condition) if condition is not None else joined
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 20, show: bool = True) -> list:
+    """The first ``n`` rows in ``order`` (a take-ordered, not a full sort), printed when ``show``."""
+    best = df.orderBy(*order).limit(n)
+    if show:
+        best.show(n, truncate=False)
+    return best.collect()

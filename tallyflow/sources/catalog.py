@@ -42,3 +42,10 @@ def save_table(df: DataFrame, database: str, table: str) -> DataFrame:
     name = qualified(database, table)
     df.write.mode("overwrite").saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def load_text_into_table(spark: SparkSession, path: str, table: str, parse) -> None:
+    """Append a delimited text file to a table: ``parse`` turns the lines (column ``value``, only
+    ``\\n`` ends a line) into the table's columns, in order."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    load_into_table(parse(lines), table)

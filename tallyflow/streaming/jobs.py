@@ -462,3 +462,33 @@ def approx_hot_products(spark: SparkSession, source_folder: str, output: str, ch
         return query
     return read_batches(spark, output, "window_start timestamp, window_end timestamp, rank int, "
                                        "product string, click_estimate bigint").drop("batch_id")
+
+
+# ----------------------------------------------------------------------------- generic stream operators
+
+stream_transform_batches = foreach_batch
+stream_sliding_counts = sliding_counts
+stream_write_jdbc = jdbc_snapshot_writer
+
+
+def stream_word_count(lines: DataFrame, column: str = "value", ts: str = "ts", seconds: int = 1) -> DataFrame:
+    """Word counts per ``seconds``-wide arrival interval of a stream of timed lines."""
+    return interval_counts(timed_words(lines, column, ts), "ts", ["word"], seconds)
+
+
+def stream_batch_counts(path: str, keys: list[str], alias: str = "count"):
+    """Batch function counting rows per key within each micro-batch only (no state across batches),
+    writing each batch's counts under ``path/batch_id=<n>``."""
+    return batch_partitions(path, lambda batch: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias)))
+
+
+def stream_running_counts(stream: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:
+    """Counts per key since the start of the stream, kept in checkpointed state (run it in
+    ``complete`` mode to emit every key after every batch, ``update`` for changed keys only)."""
+    return stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+
+
+def stream_static_join(stream: DataFrame, table: DataFrame, on, how: str = "left",
+                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Join each micro-batch to a fixed table; the table is broadcast when its checked size allows."""
+    return stream.join(broadcast_if_small(table, max_broadcast_rows), on, how)

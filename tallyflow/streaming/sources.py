@@ -49,3 +49,19 @@ def line_stream(source: DataFrame, value: str = "value", arrival: str = "receive
 def decoded_bodies(events: DataFrame) -> DataFrame:
     """``(event_id, received_at, line)``: binary event bodies decoded as UTF-8 text; headers dropped."""
     return events.select("event_id", "received_at", decode_body("body").alias("line"))
+
+
+def stream_lines(spark: SparkSession, source_format: str, options: dict | None = None, value: str = "value",
+                 arrival: str | None = None) -> DataFrame:
+    """``(value, ts)`` from any streaming source of text lines (``socket``, ``text``, ``kafka``, ...).
+
+    ``arrival`` names the source's arrival-time column; without one, rows are stamped with the time
+    they are processed.
+    """
+    source = spark.readStream.format(source_format).options(**(options or {})).load()
+    ts = F.col(arrival) if arrival else F.current_timestamp()
+    return source.select(F.col(value).cast("string").alias("value"), ts.alias("ts"))
+
+
+stream_text_files = text_file_stream
+stream_event_bodies = decoded_bodies

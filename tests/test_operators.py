@@ -112,3 +112,40 @@ def test_broadcast_only_after_size_check(spark):
     plan_big = spark.range(1000).join(broadcast_if_small(big, 50), "id")._jdf.queryExecution().analyzed().toString()
     plan_small = spark.range(1000).join(broadcast_if_small(small, 50), "id")._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+
+
+def test_parse_fields_policies(spark):
+    from tallyflow.operators import parse_fields
+    import pytest
+
+    # Lines made up for the test: extra field, missing field, fraction.
+    df = spark.createDataFrame([("x 9 extra",), ("y",), ("z 1.5",)], "line string")
+    fields = [("key", 0, "string"), ("n", 1, "int")]
+    assert [tuple(r) for r in parse_fields(df, "line", fields, on_malformed="drop").collect()] == [("x", 9)]
+    assert sorted(tuple(r) for r in parse_fields(df, "line", fields).collect()) == [
+        ("x", 9), ("y", None), ("z", None)]
+    with pytest.raises(Exception):
+        parse_fields(df, "line", fields, on_malformed="fail").collect()
+
+
+def test_sql_over_views_binds_values(spark):
+    from tallyflow.operators import sql_over_views
+
+    df = spark.createDataFrame([(1, "O'Neil"), (2, "b")], "id long, name string")
+    got = sql_over_views(spark, {"named": df}, "SELECT id FROM named WHERE name = :n", {"n": "O'Neil"})
+    assert [r.id for r in got.collect()] == [1]
+
+
+def test_preview_orders_and_limits(spark):
+    from tallyflow.operators import preview
+
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 3)], "w string, n long")
+    assert [r.w for r in preview(df, [F.col("n").desc(), F.col("w")], 2, show=False)] == ["b", "c"]
+
+
+def test_parse_json_column(spark):
+    from tallyflow.functions.json import parse_json_column
+
+    df = spark.createDataFrame([('{"name": "a", "age": 19}',), ('{"name": "b", "age": "19"}',), ("{",)], "j string")
+    got = [r[0] for r in df.select(parse_json_column("j", {"name": "string", "age": "int"})).collect()]
+    assert [None if g is None else tuple(g) for g in got] == [("a", 19), ("b", None), None]
