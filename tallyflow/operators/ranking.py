@@ -48,7 +48,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
 
     The rows are range-sorted and written to the shared checkpoint folder, which fixes each
     partition's contents. Every row then gets its partition's offset (a prefix sum over one row per
-    partition, broadcast) plus its place inside the partition. The result keeps the sorted order.
+    partition, broadcast) plus its place inside the partition. No shuffle follows the checkpoint and
+    the broadcast join keeps the order of its streamed side, so rows come back in position order.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,9 +62,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
     # One row per partition: a size-bounded broadcast.
     numbered = tagged.join(F.broadcast(offsets), "_part")
     local = F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    out = numbered.withColumn(position, F.col("_offset") + local + 1) \
-                  .drop("_part", "_row_id", "_offset")
-    return out.sortWithinPartitions(*order)
+    return numbered.withColumn(position, F.col("_offset") + local + 1) \
+                   .drop("_part", "_row_id", "_offset")
 
 
 def top_values_per_group(df: DataFrame, key: str, value: str, k: int = 3,
