@@ -22,13 +22,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct(df: DataFrame, groups: list[str], column: str, alias: str,
-                    relative_error: float = 0.01) -> DataFrame:
-    """Estimated number of distinct ``column`` values per group (HyperLogLog++).
+                    lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct ``column`` values per group, from a HyperLogLog sketch.
 
-    Each group keeps a fixed-size register array whatever its number of rows, and the arrays merge
-    across partitions before the shuffle. ``relative_error`` is the relative standard deviation.
+    Each group keeps one sketch of at most ``2 ** lg_config_k`` buckets whatever its number of rows;
+    partial sketches are built inside each partition and merged after the shuffle. With the default
+    ``lg_config_k = 14`` the relative standard error is about 0.8%, and small groups are counted
+    exactly. The sketches are mergeable, so per-day or per-batch sketches can be unioned later.
     """
-    return df.groupBy(*groups).agg(F.approx_count_distinct(column, relative_error).cast("bigint").alias(alias))
+    return df.groupBy(*groups).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("bigint").alias(alias))
 
 
 def _reduce_summary(keys: list, counts: list, counters: int) -> tuple[list, list]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import field_at, split_tokens, utc_date
 from tallyflow.operators import count_by_key, top_n_per_group
+from tallyflow.operators.windows import sliding_counts
 from tallyflow.operators.sketches import approx_distinct
 from tallyflow.plans import sql_fragments as q
 from tallyflow.session import read_table
@@ -54,9 +55,23 @@ def hot_products_per_day(parsed: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("day", "category", "rank", "product", "click_count")
 
 
-def approx_distinct_users_per_category(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """``(category, users_estimate)`` from a fixed-size HyperLogLog++ sketch per category."""
-    return approx_distinct(complete_clicks(parsed), ["category"], "user", "users_estimate", relative_error)
+def approx_distinct_users_per_category(parsed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(category, users_estimate)`` from a fixed-size HyperLogLog sketch per category."""
+    return approx_distinct(complete_clicks(parsed), ["category"], "user", "users_estimate", lg_config_k)
+
+
+def hot_products_per_window(parsed: DataFrame, k: int = 3, length: str = "60 seconds",
+                            slide: str = "10 seconds") -> DataFrame:
+    """``(window_start, window_end, category, rank, product, click_count)``: the top ``k`` products
+    per category in every sliding window over the whole log.
+
+    The batch form of the hot-products stream (for backfills and checks): identical results over the
+    same rows, since every row counts in each window that contains its arrival time.
+    """
+    counts = sliding_counts(complete_clicks(parsed), "received_at", ["category", "product"], "click_count",
+                            length, slide)
+    ranked = top_n_per_group(counts, ["window_start", "category"], "click_count", "product", k)
+    return ranked.select("window_start", "window_end", "category", "rank", "product", "click_count")
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +98,10 @@ def approx_distinct_users_per_category_from_tables(spark: SparkSession, tables_d
     return approx_distinct_users_per_category(_parsed(spark, tables_dir))
 
 
+def hot_products_per_window_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_products_per_window(_parsed(spark, tables_dir))
+
+
 PARSE_CLICK_LINES_SQL = f"""
 SELECT click_id, received_at, {q.java_field('line', 0)} AS "user",
        {q.java_field('line', 1)} AS product, {q.java_field('line', 2)} AS category
@@ -112,3 +131,25 @@ SELECT day, category, rank::INTEGER AS rank, product, click_count FROM (
         FROM ({PARSE_CLICK_LINES_SQL}) WHERE category IS NOT NULL GROUP BY ALL))
 WHERE rank <= 3
 """
+
+
+def sliding_window_sql(rows: str, keys: str, measure: str) -> str:
+    """DuckDB counts per 60 s window sliding by 10 s: each row joins its 6 windows."""
+    return f"""
+SELECT make_timestamp((epoch_us(received_at) // 10000000 - i) * 10000000) AS window_start,
+       make_timestamp((epoch_us(received_at) // 10000000 - i) * 10000000 + 60000000) AS window_end,
+       {keys}, count(*)::BIGINT AS {measure}
+FROM ({rows}), range(6) r(i)
+GROUP BY ALL
+"""
+
+
+SLIDING_PRODUCT_COUNTS_SQL = sliding_window_sql(
+    f"SELECT * FROM ({PARSE_CLICK_LINES_SQL}) WHERE category IS NOT NULL", "category, product", "click_count")
+
+HOT_PRODUCTS_PER_WINDOW_SQL = f"""
+SELECT window_start, window_end, category, rank::INTEGER AS rank, product, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start, category ORDER BY click_count DESC, product) AS rank
+  FROM ({SLIDING_PRODUCT_COUNTS_SQL}))
+WHERE rank <= 3
+"""

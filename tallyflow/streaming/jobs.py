@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import field_at, split_tokens
 from tallyflow.operators import broadcast_if_small, flagged_keys, mark_flagged, top_n_per_group
+from tallyflow.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, interval_counts, sliding_counts
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.ads import click_user, filter_blocked_clicks
-from tallyflow.plans.clicks import CLICKS_PER_CATEGORY_SQL
+from tallyflow.plans.clicks import (
+    CLICKS_PER_CATEGORY_SQL,
+    HOT_PRODUCTS_PER_WINDOW_SQL,
+    SLIDING_PRODUCT_COUNTS_SQL,
+    sliding_window_sql,
+)
 from tallyflow.plans.clicks import complete_clicks, parse_click_lines
 from tallyflow.plans.search import search_terms
 from tallyflow.session import read_table, run_folder
@@ -33,8 +39,6 @@ from tallyflow.streaming.runner import (
 )
 from tallyflow.streaming.sources import decoded_bodies, table_stream, text_file_stream
 
-WINDOW_LENGTH = "60 seconds"
-WINDOW_SLIDE = "10 seconds"
 TOP_K = 3
 
 
@@ -45,23 +49,6 @@ def timed_words(lines: DataFrame, column: str, ts: str) -> DataFrame:
     return lines.select(F.col(ts).alias("ts"), F.explode(split_tokens(column)).alias("word"))
 
 
-def interval_counts(rows: DataFrame, ts: str, keys: list[str], seconds: int, alias: str = "count") -> DataFrame:
-    """``(batch_start, *keys, alias)``: counts per epoch-aligned ``seconds``-wide arrival interval."""
-    counted = rows.groupBy(F.window(ts, f"{seconds} seconds"), *keys).agg(F.count(F.lit(1)).alias(alias))
-    return counted.select(F.col("window.start").alias("batch_start"), *keys, alias)
-
-
-def sliding_counts(rows: DataFrame, ts: str, keys: list[str], alias: str, length: str = WINDOW_LENGTH,
-                   slide: str = WINDOW_SLIDE, watermark: str | None = None) -> DataFrame:
-    """``(window_start, window_end, *keys, alias)``: counts per sliding window; every row counts in
-    each of the ``length / slide`` windows that contain its time."""
-    if watermark:
-        rows = rows.withWatermark(ts, watermark)
-    counted = rows.groupBy(F.window(ts, length, slide), *keys).agg(F.count(F.lit(1)).alias(alias))
-    return counted.select(F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), *keys, alias)
-
-
 def product_window_counts(clicks: DataFrame, watermark: str | None = None, length: str = WINDOW_LENGTH,
                           slide: str = WINDOW_SLIDE) -> DataFrame:
     return sliding_counts(complete_clicks(parse_click_lines(clicks)), "received_at",
@@ -345,31 +332,12 @@ WHERE rank <= 3
 STREAM_RUNNING_CATEGORY_CLICKS_SQL = CLICKS_PER_CATEGORY_SQL
 
 
-def _sliding(rows: str, keys: str, measure: str) -> str:
-    return f"""
-SELECT make_timestamp((epoch_us(received_at) // 10000000 - i) * 10000000) AS window_start,
-       make_timestamp((epoch_us(received_at) // 10000000 - i) * 10000000 + 60000000) AS window_end,
-       {keys}, count(*)::BIGINT AS {measure}
-FROM ({rows}), range(6) r(i)
-GROUP BY ALL
-"""
+STREAM_SLIDING_PRODUCT_COUNTS_SQL = SLIDING_PRODUCT_COUNTS_SQL
 
+STREAM_HOT_PRODUCTS_SQL = HOT_PRODUCTS_PER_WINDOW_SQL
 
-_PRODUCTS = (f"SELECT received_at, {q.java_field('line', 1)} AS product, {q.java_field('line', 2)} AS category "
-             "FROM product_clicks")
-
-STREAM_SLIDING_PRODUCT_COUNTS_SQL = _sliding(
-    f"SELECT * FROM ({_PRODUCTS}) WHERE category IS NOT NULL", "category, product", "click_count")
-
-STREAM_HOT_PRODUCTS_SQL = f"""
-SELECT window_start, window_end, category, rank::INTEGER AS rank, product, click_count FROM (
-  SELECT *, row_number() OVER (PARTITION BY window_start, category ORDER BY click_count DESC, product) AS rank
-  FROM ({STREAM_SLIDING_PRODUCT_COUNTS_SQL}))
-WHERE rank <= 3
-"""
-
-STREAM_SLIDING_TERM_COUNTS_SQL = _sliding(f"SELECT * FROM ({_TERMS}) WHERE term IS NOT NULL", "term",
-                                          "search_count")
+STREAM_SLIDING_TERM_COUNTS_SQL = sliding_window_sql(f"SELECT * FROM ({_TERMS}) WHERE term IS NOT NULL", "term",
+                                                   "search_count")
 
 STREAM_HOT_TERMS_SQL = f"""
 SELECT window_start, window_end, rank::INTEGER AS rank, term, search_count FROM (
