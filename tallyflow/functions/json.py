@@ -47,9 +47,32 @@ def json_field(variant: Column, field: str, type_name: str) -> Column:
     return F.when(json_type.isin(*_ACCEPTED[type_name]), value)
 
 
-def parse_json_column(text: Column | str, fields: dict[str, str]) -> Column:
-    """A struct of typed fields from a column of JSON strings, e.g. ``{"name": "string",
-    "age": "int"}``; each field follows ``json_field``'s rules. Null when the text is not an object."""
+def schema_fields(schema: str | dict[str, str]) -> dict[str, str]:
+    """Field names and types of a declared schema, given as a DDL string (``"name STRING, age INT"``)
+    or as a mapping."""
+    if isinstance(schema, dict):
+        return {k: v.lower() for k, v in schema.items()}
+    fields = {}
+    for part in schema.split(","):
+        name, type_name = part.strip().rsplit(None, 1)
+        fields[name.strip("`")] = type_name.lower()
+    return fields
+
+
+def json_columns(text: Column | str, schema: str | dict[str, str]) -> list[Column]:
+    """One typed column per field of a declared schema, read from a column of JSON strings.
+
+    Each field follows ``json_field``'s rules; all are null when the text is not a JSON object.
+    """
+    doc = parsed_json(text)
+    return [F.when(json_is_object(doc), json_field(doc, name, type_name)).alias(name)
+            for name, type_name in schema_fields(schema).items()]
+
+
+def parse_json_column(text: Column | str, schema: str | dict[str, str]) -> Column:
+    """A struct of the declared schema's fields from a column of JSON strings; null when the text is
+    not a JSON object."""
     doc = parsed_json(text)
+    fields = schema_fields(schema)
     return F.when(json_is_object(doc),
                   F.struct(*[json_field(doc, name, type_name).alias(name) for name, type_name in fields.items()]))

@@ -120,8 +120,21 @@ def total_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_score(parse_score_lines(_score_lines(spark, tables_dir)))
 
 
+def observed_score_total_to(parsed: DataFrame, path: str) -> tuple[DataFrame, int | None]:
+    """Write the parsed rows to ``path`` (Parquet) and, from that same pass, the score total.
+
+    Returns the written rows and the total; the total is also logged as a side metric.
+    """
+    rows, observation = observed_score_total(parsed)
+    rows.write.mode("errorifexists").parquet(path)
+    score_total = observation.get["total"]
+    log.warning("observed score total %s for the rows written to %s", score_total, path)
+    return parsed.sparkSession.read.parquet(path), score_total
+
+
 def observed_score_total_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _ = observed_score_total(parse_score_lines(_score_lines(spark, tables_dir)))
+    rows, _ = observed_score_total_to(parse_score_lines(_score_lines(spark, tables_dir)),
+                                      run_folder(spark, "observed-score-lines"))
     return rows
 
 

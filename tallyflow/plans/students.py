@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import hive_fields, hive_int, hive_text, json_field, json_is_object
-from tallyflow.functions.json import parsed_json
+from tallyflow.functions.json import json_columns, parsed_json, schema_fields
 from tallyflow.operators import filter_at_least, filter_in, inner_join, semi_join
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.scores import quarantine
@@ -21,6 +21,11 @@ from tallyflow.session import read_table, run_folder
 from tallyflow.sources import catalog
 from tallyflow.sources.files import read_json_lines, read_text, write_json_lines
 
+# Declared schemas of the JSON records: fields outside them are ignored.
+SCORE_RECORD_SCHEMA = "name STRING, score BIGINT"
+INFO_RECORD_SCHEMA = "name STRING, age INT"
+ENRICH_SCORE_SCHEMA = "name STRING, score INT"
+
 # Names looked up by default by the name-list filter.
 DEFAULT_NAMES = ["Lena Kakalo", "Mirek Lokalo", "Aya Mikalo", "Noor O'Pekalo", ""]
 
@@ -34,23 +39,16 @@ def parse_student_scores_json(records: DataFrame, column: str = "json") -> tuple
     """
     v = parsed_json(column)
     with_doc = records.select("line_id", column, v.alias("_doc"))
+    fields = schema_fields(SCORE_RECORD_SCHEMA)
     good = with_doc.where(json_is_object(F.col("_doc"))).select(
-        "line_id",
-        json_field(F.col("_doc"), "name", "string").alias("name"),
-        json_field(F.col("_doc"), "score", "bigint").alias("score"),
-    )
+        "line_id", *[json_field(F.col("_doc"), name, t).alias(name) for name, t in fields.items()])
     bad = with_doc.where(~json_is_object(F.col("_doc"))).select("line_id", column)
     return good, bad
 
 
 def parse_student_infos_json(records: DataFrame, column: str = "json") -> DataFrame:
     """``(line_id, name, age)`` for every line; fields are null where the JSON does not supply them."""
-    doc = parsed_json(column)
-    return records.select(
-        "line_id",
-        json_field(doc, "name", "string").alias("name"),
-        json_field(doc, "age", "int").alias("age"),
-    )
+    return records.select("line_id", *json_columns(column, INFO_RECORD_SCHEMA))
 
 
 def infer_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -92,12 +90,8 @@ def qualify_and_enrich_json(spark: SparkSession, scores_json: DataFrame, infos_j
     """Parse score and info JSON strings with declared types, keep scores of at least ``threshold``,
     add each student's age, and write the result as JSON Lines to ``output``, replacing earlier
     output. Returns the written rows read back with their declared schema."""
-    doc_s = parsed_json("json")
-    scores = scores_json.select(json_field(doc_s, "name", "string").alias("name"),
-                                json_field(doc_s, "score", "int").alias("score"))
-    doc_i = parsed_json("json")
-    infos = infos_json.select(json_field(doc_i, "name", "string").alias("name"),
-                              json_field(doc_i, "age", "int").alias("age"))
+    scores = scores_json.select(*json_columns("json", ENRICH_SCORE_SCHEMA))
+    infos = infos_json.select(*json_columns("json", INFO_RECORD_SCHEMA))
     write_json_lines(qualify_and_enrich(scores, infos, threshold), output, mode="overwrite")
     return read_json_lines(spark, output, "name string, score int, age int")
 

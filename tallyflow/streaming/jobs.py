@@ -37,7 +37,7 @@ from tallyflow.streaming.runner import (
     read_snapshot,
     replace_snapshot,
 )
-from tallyflow.streaming.sources import decoded_bodies, table_stream, text_file_stream
+from tallyflow.streaming.sources import decoded_bodies, line_stream, table_stream, text_file_stream
 
 TOP_K = 3
 
@@ -157,8 +157,8 @@ def stream_event_word_count_from_tables(spark: SparkSession, tables_dir: str, se
 
 def stream_socket_word_count_from_tables(spark: SparkSession, tables_dir: str, seconds: int = 1) -> DataFrame:
     """Word counts per one-second arrival interval of a stream of timed text lines."""
-    lines = table_stream(spark, tables_dir, "text_lines")
-    counts = interval_counts(timed_words(lines, "value", "received_at"), "ts", ["word"], seconds)
+    lines = line_stream(table_stream(spark, tables_dir, "text_lines"), "value", "received_at")
+    counts = stream_word_count(lines, "value", "ts", seconds)
     return _complete_snapshot(spark, counts, "stream-socket-word-count",
                               "batch_start timestamp, word string, count bigint")
 

@@ -149,3 +149,13 @@ def test_parse_json_column(spark):
     df = spark.createDataFrame([('{"name": "a", "age": 19}',), ('{"name": "b", "age": "19"}',), ("{",)], "j string")
     got = [r[0] for r in df.select(parse_json_column("j", {"name": "string", "age": "int"})).collect()]
     assert [None if g is None else tuple(g) for g in got] == [("a", 19), ("b", None), None]
+
+
+def test_observed_score_total_written_in_one_pass(spark, tmp_path):
+    from tallyflow.plans.scores import observed_score_total_to, parse_score_lines
+
+    # Score lines made up for the test, with a malformed one.
+    lines = spark.createDataFrame([(1, "a 5"), (2, "b x"), (3, "a 2147483647")], "line_id long, value string")
+    rows, score_total = observed_score_total_to(parse_score_lines(lines), str(tmp_path / "rows"))
+    assert score_total == 2147483652
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "a", 5), (2, "b", None), (3, "a", 2147483647)]
