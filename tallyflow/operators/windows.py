@@ -45,13 +45,29 @@ def sliding_counts(rows: DataFrame, ts: str, keys: list[str], alias: str, length
         counted = rows.groupBy(F.window(ts, length, slide), *keys).agg(F.count(F.lit(1)).alias(alias))
         return counted.select(F.col("window.start").alias("window_start"),
                               F.col("window.end").alias("window_end"), *keys, alias)
-    slide_us, length_us = slide_s * 1_000_000, length_s * 1_000_000
+    return windows_from_panes(pane_counts(rows, ts, keys, slide_s), keys, alias, length_s, slide_s, cluster)
+
+
+def pane_counts(rows: DataFrame, ts: str, keys: list[str], slide_seconds: int) -> DataFrame:
+    """``(_slot, *keys, _n)``: counts per slide-wide pane (``_slot`` in epoch microseconds).
+
+    Works on streams too, where it is the only state a sliding-window job needs: each row is
+    counted once, in its pane, instead of once per window.
+    """
+    slide_us = slide_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
-    slots = rows.where(F.col(ts).isNotNull()) \
+    return rows.where(F.col(ts).isNotNull()) \
         .select((micros - F.pmod(micros, F.lit(slide_us))).alias("_slot"), *keys) \
         .groupBy("_slot", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    per_window = slots.select(F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("_i"),
-                              "_slot", *keys, "_n") \
+
+
+def windows_from_panes(panes: DataFrame, keys: list[str], alias: str, length_seconds: int, slide_seconds: int,
+                       cluster: list[str] | None = None) -> DataFrame:
+    """Sliding-window counts from pane counts: each pane adds its count to the
+    ``length / slide`` windows that cover it."""
+    slide_us, length_us = slide_seconds * 1_000_000, length_seconds * 1_000_000
+    per_window = panes.select(F.explode(F.sequence(F.lit(0), F.lit(length_seconds // slide_seconds - 1)))
+                              .alias("_i"), "_slot", *keys, "_n") \
         .select((F.col("_slot") - F.col("_i") * slide_us).alias("_window"), *keys, "_n")
     if cluster is not None:
         per_window = per_window.repartition("_window", *cluster)

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import field_at, split_tokens
 from tallyflow.operators import broadcast_if_small, flagged_keys, mark_flagged, top_n_per_group
-from tallyflow.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, interval_counts, sliding_counts
+from tallyflow.operators.windows import (
+    WINDOW_LENGTH,
+    WINDOW_SLIDE,
+    interval_counts,
+    pane_counts,
+    sliding_counts,
+    windows_from_panes,
+)
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.ads import click_user, filter_blocked_clicks
 from tallyflow.plans.clicks import (
@@ -55,9 +62,28 @@ def product_window_counts(clicks: DataFrame, watermark: str | None = None, lengt
                           ["category", "product"], "click_count", length, slide, watermark)
 
 
-def term_window_counts(searches: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+PANE_SECONDS = 10
+WINDOW_SECONDS = 60
+
+
+def product_panes(clicks: DataFrame, slide_seconds: int = PANE_SECONDS) -> DataFrame:
+    """Streaming state of the hot-products jobs: clicks per (pane, category, product)."""
+    return pane_counts(complete_clicks(parse_click_lines(clicks)), "received_at", ["category", "product"],
+                       slide_seconds)
+
+
+def term_panes(searches: DataFrame, slide_seconds: int = PANE_SECONDS) -> DataFrame:
+    """Streaming state of the hot-terms jobs: searches per (pane, term)."""
     terms = search_terms(searches).where(F.col("term").isNotNull())
-    return sliding_counts(terms, "received_at", ["term"], "search_count", length, slide)
+    return pane_counts(terms, "received_at", ["term"], slide_seconds)
+
+
+def product_windows_from_panes(panes: DataFrame, cluster: list[str] | None = None) -> DataFrame:
+    return windows_from_panes(panes, ["category", "product"], "click_count", WINDOW_SECONDS, PANE_SECONDS, cluster)
+
+
+def term_windows_from_panes(panes: DataFrame, cluster: list[str] | None = None) -> DataFrame:
+    return windows_from_panes(panes, ["term"], "search_count", WINDOW_SECONDS, PANE_SECONDS, cluster)
 
 
 def rank_products(counts: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -186,17 +212,29 @@ def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir:
 
 
 def stream_sliding_product_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks per category and product in every 60 s window sliding by 10 s."""
-    counts = product_window_counts(table_stream(spark, tables_dir, "product_clicks"))
-    return _complete_snapshot(spark, counts, "stream-sliding-product-counts",
+    """Clicks per category and product in every 60 s window sliding by 10 s.
+
+    The state holds one count per 10 s pane; each emitted batch adds the panes into windows.
+    """
+    panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
+    return _complete_snapshot(spark, panes, "stream-sliding-product-counts",
                               "window_start timestamp, window_end timestamp, category string, "
-                              "product string, click_count bigint")
+                              "product string, click_count bigint", product_windows_from_panes)
+
+
+def rank_product_panes(panes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Window counts from pane counts, clustered by (window, category), then the top ``k``."""
+    return rank_products(product_windows_from_panes(panes, cluster=["category"]), k)
 
 
 def stream_hot_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top 3 products per category in every 60 s window sliding by 10 s."""
-    counts = product_window_counts(table_stream(spark, tables_dir, "product_clicks"))
-    return _complete_snapshot(spark, counts, "stream-hot-products", HOT_PRODUCTS_SCHEMA, rank_products)
+    """The top 3 products per category in every 60 s window sliding by 10 s.
+
+    The state holds clicks per (10 s pane, category, product); every emitted batch adds the panes
+    into their six windows and ranks each window and category.
+    """
+    panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
+    return _complete_snapshot(spark, panes, "stream-hot-products", HOT_PRODUCTS_SCHEMA, rank_product_panes)
 
 
 HOT_PRODUCTS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, rank int, "
@@ -211,7 +249,7 @@ def hot_products_of_files(spark: SparkSession, source_folder: str, output: str,
     continues the counts, and ``output`` always holds the ranking over everything seen so far.
     """
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
-    foreach_batch(product_window_counts(clicks), replace_snapshot(output, rank_products), checkpoint, "complete")
+    foreach_batch(product_panes(clicks), replace_snapshot(output, rank_product_panes), checkpoint, "complete")
     return read_snapshot(spark, output, HOT_PRODUCTS_SCHEMA)
 
 
@@ -236,17 +274,18 @@ def hot_products_watermarked(spark: SparkSession, source_folder: str, output: st
 
 def stream_sliding_term_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches per term in every 60 s window sliding by 10 s, with no top-k cut."""
-    counts = term_window_counts(table_stream(spark, tables_dir, "search_log"))
-    return _complete_snapshot(spark, counts, "stream-sliding-term-counts",
-                              "window_start timestamp, window_end timestamp, term string, search_count bigint")
+    panes = term_panes(table_stream(spark, tables_dir, "search_log"))
+    return _complete_snapshot(spark, panes, "stream-sliding-term-counts",
+                              "window_start timestamp, window_end timestamp, term string, search_count bigint",
+                              term_windows_from_panes)
 
 
 def stream_hot_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top 3 search terms in every 60 s window sliding by 10 s."""
-    counts = term_window_counts(table_stream(spark, tables_dir, "search_log"))
-    return _complete_snapshot(spark, counts, "stream-hot-terms",
+    """The top 3 search terms in every 60 s window sliding by 10 s (state: searches per 10 s pane)."""
+    panes = term_panes(table_stream(spark, tables_dir, "search_log"))
+    return _complete_snapshot(spark, panes, "stream-hot-terms",
                               "window_start timestamp, window_end timestamp, rank int, term string, "
-                              "search_count bigint", rank_terms)
+                              "search_count bigint", lambda p: rank_terms(term_windows_from_panes(p, cluster=[])))
 
 
 # ----------------------------------------------------------------------------- text-file streams
