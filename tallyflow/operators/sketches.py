@@ -46,20 +46,24 @@ def _reduce_summary(keys: list, counts: list, counters: int) -> tuple[list, list
 
 def _summarise(column: str, counters: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict = {}
+        import pandas as pd
+
+        held = pd.Series(dtype="int64")
         for batch in batches:
             values = batch.column(column)
             values = values.filter(pc.is_valid(values))
             if len(values) == 0:
                 continue
             counted = pc.value_counts(values)
-            for key, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
-                held[key] = held.get(key, 0) + n
+            fresh = pd.Series(counted.field("counts").to_numpy(zero_copy_only=False),
+                              index=counted.field("values").to_pandas(), dtype="int64")
+            held = held.add(fresh, fill_value=0).astype("int64")
             if len(held) > counters:
-                keys, counts = _reduce_summary(list(held), list(held.values()), counters)
-                held = dict(zip(keys, counts))
+                cut = held.nlargest(counters + 1).iloc[-1]
+                held = held - cut
+                held = held[held > 0]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(held.keys()), pa.string()), pa.array(list(held.values()), pa.int64())],
+            [pa.array(held.index.tolist(), pa.string()), pa.array(held.to_numpy(), pa.int64())],
             names=["item", "count"])
     return summarise
 
