@@ -86,3 +86,11 @@ def read_batches(spark, path: str, schema: str) -> DataFrame:
                 or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return spark.createDataFrame([], schema + ", batch_id bigint")
         raise
+
+
+def stream_checkpointed(spark, query_name: str) -> str:
+    """The checkpoint folder of a named, long-running query: one folder per query, stable across
+    restarts, so a restarted query resumes its offsets and state instead of starting over."""
+    from tallyflow.session import shared_dir
+
+    return f"{shared_dir(spark)}/tallyflow/checkpoints/{query_name}"
