@@ -44,6 +44,7 @@ from tallyflow.streaming.runner import (
     read_snapshot,
     replace_snapshot,
 )
+from tallyflow.streaming.incremental import maintain_windows, read_windows
 from tallyflow.streaming.sources import decoded_bodies, line_stream, table_stream, text_file_stream
 
 TOP_K = 3
@@ -78,14 +79,6 @@ def term_panes(searches: DataFrame, slide_seconds: int = PANE_SECONDS) -> DataFr
     return pane_counts(terms, "received_at", ["term"], slide_seconds)
 
 
-def product_windows_from_panes(panes: DataFrame, cluster: list[str] | None = None) -> DataFrame:
-    return windows_from_panes(panes, ["category", "product"], "click_count", WINDOW_SECONDS, PANE_SECONDS, cluster)
-
-
-def term_windows_from_panes(panes: DataFrame, cluster: list[str] | None = None) -> DataFrame:
-    return windows_from_panes(panes, ["term"], "search_count", WINDOW_SECONDS, PANE_SECONDS, cluster)
-
-
 def rank_products(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` products per window and category (a batch step, run on each emitted batch)."""
     ranked = top_n_per_group(counts, ["window_start", "category"], "click_count", "product", k)
@@ -211,30 +204,37 @@ def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir:
     return _complete_snapshot(spark, counts, "stream-running-category-clicks", "category string, clicks bigint")
 
 
+def _maintained(spark: SparkSession, panes: DataFrame, keys: list[str], measure: str, job: str, schema: str,
+                finish=None, cluster=None) -> DataFrame:
+    run = run_folder(spark, job)
+    maintain_windows(spark, panes, keys, measure, f"{run}/out", f"{run}/panes", f"{run}/checkpoint",
+                     WINDOW_SECONDS, PANE_SECONDS, finish, cluster)
+    return read_windows(spark, f"{run}/out", schema)
+
+
+SLIDING_PRODUCT_COUNTS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, "
+                                 "product string, click_count bigint")
+
+
 def stream_sliding_product_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per category and product in every 60 s window sliding by 10 s.
 
-    The state holds one count per 10 s pane; each emitted batch adds the panes into windows.
+    The state holds one count per 10 s pane; each batch rebuilds only the window hours it touched.
     """
     panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
-    return _complete_snapshot(spark, panes, "stream-sliding-product-counts",
-                              "window_start timestamp, window_end timestamp, category string, "
-                              "product string, click_count bigint", product_windows_from_panes)
-
-
-def rank_product_panes(panes: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Window counts from pane counts, clustered by (window, category), then the top ``k``."""
-    return rank_products(product_windows_from_panes(panes, cluster=["category"]), k)
+    return _maintained(spark, panes, ["category", "product"], "click_count", "stream-sliding-product-counts",
+                       SLIDING_PRODUCT_COUNTS_SCHEMA)
 
 
 def stream_hot_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top 3 products per category in every 60 s window sliding by 10 s.
 
-    The state holds clicks per (10 s pane, category, product); every emitted batch adds the panes
-    into their six windows and ranks each window and category.
+    The state holds clicks per (10 s pane, category, product); every batch adds the changed panes
+    into their windows, ranks each touched window and category, and replaces those hours only.
     """
     panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
-    return _complete_snapshot(spark, panes, "stream-hot-products", HOT_PRODUCTS_SCHEMA, rank_product_panes)
+    return _maintained(spark, panes, ["category", "product"], "click_count", "stream-hot-products",
+                       HOT_PRODUCTS_SCHEMA, rank_products, cluster=["category"])
 
 
 HOT_PRODUCTS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, rank int, "
@@ -249,8 +249,9 @@ def hot_products_of_files(spark: SparkSession, source_folder: str, output: str,
     continues the counts, and ``output`` always holds the ranking over everything seen so far.
     """
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
-    foreach_batch(product_panes(clicks), replace_snapshot(output, rank_product_panes), checkpoint, "complete")
-    return read_snapshot(spark, output, HOT_PRODUCTS_SCHEMA)
+    maintain_windows(spark, product_panes(clicks), ["category", "product"], "click_count", output,
+                     f"{checkpoint}-panes", checkpoint, WINDOW_SECONDS, PANE_SECONDS, rank_products, ["category"])
+    return read_windows(spark, output, HOT_PRODUCTS_SCHEMA)
 
 
 def hot_products_watermarked(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
@@ -275,17 +276,16 @@ def hot_products_watermarked(spark: SparkSession, source_folder: str, output: st
 def stream_sliding_term_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches per term in every 60 s window sliding by 10 s, with no top-k cut."""
     panes = term_panes(table_stream(spark, tables_dir, "search_log"))
-    return _complete_snapshot(spark, panes, "stream-sliding-term-counts",
-                              "window_start timestamp, window_end timestamp, term string, search_count bigint",
-                              term_windows_from_panes)
+    return _maintained(spark, panes, ["term"], "search_count", "stream-sliding-term-counts",
+                       "window_start timestamp, window_end timestamp, term string, search_count bigint")
 
 
 def stream_hot_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top 3 search terms in every 60 s window sliding by 10 s (state: searches per 10 s pane)."""
     panes = term_panes(table_stream(spark, tables_dir, "search_log"))
-    return _complete_snapshot(spark, panes, "stream-hot-terms",
-                              "window_start timestamp, window_end timestamp, rank int, term string, "
-                              "search_count bigint", lambda p: rank_terms(term_windows_from_panes(p, cluster=[])))
+    return _maintained(spark, panes, ["term"], "search_count", "stream-hot-terms",
+                       "window_start timestamp, window_end timestamp, rank int, term string, search_count bigint",
+                       rank_terms, cluster=[])
 
 
 # ----------------------------------------------------------------------------- text-file streams
