@@ -166,20 +166,34 @@ def stream_decoded_bodies_from_tables(spark: SparkSession, tables_dir: str) -> D
     return _appended(spark, decoded_bodies(events), "stream-decoded-bodies")
 
 
+def _interval_job(spark: SparkSession, rows: DataFrame, ts: str, keys: list[str], measure: str, seconds: int,
+                  job: str, schema: str, finish=None, cluster=None) -> DataFrame:
+    """Counts per epoch-aligned ``seconds``-wide arrival interval, maintained incrementally: the
+    state holds one count per (interval, key) and each batch rewrites only the hours it touched."""
+    panes = pane_counts(rows, ts, keys, seconds)
+
+    def as_intervals(windows: DataFrame) -> DataFrame:
+        out = windows.withColumnRenamed("window_start", "batch_start").drop("window_end")
+        return finish(out) if finish else out
+
+    run = run_folder(spark, job)
+    maintain_windows(spark, panes, keys, measure, f"{run}/out", f"{run}/panes", f"{run}/checkpoint",
+                     seconds, seconds, as_intervals, cluster, window_column="batch_start")
+    return read_windows(spark, f"{run}/out", schema)
+
+
 def stream_event_word_count_from_tables(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
     """Word counts per ``seconds``-wide arrival interval of decoded event bodies."""
     lines = decoded_bodies(table_stream(spark, tables_dir, "event_bodies"))
-    counts = interval_counts(timed_words(lines, "line", "received_at"), "ts", ["word"], seconds)
-    return _complete_snapshot(spark, counts, "stream-event-word-count",
-                              "batch_start timestamp, word string, count bigint")
+    return _interval_job(spark, timed_words(lines, "line", "received_at"), "ts", ["word"], "count", seconds,
+                         "stream-event-word-count", "batch_start timestamp, word string, count bigint")
 
 
 def stream_socket_word_count_from_tables(spark: SparkSession, tables_dir: str, seconds: int = 1) -> DataFrame:
     """Word counts per one-second arrival interval of a stream of timed text lines."""
     lines = line_stream(table_stream(spark, tables_dir, "text_lines"), "value", "received_at")
-    counts = stream_word_count(lines, "value", "ts", seconds)
-    return _complete_snapshot(spark, counts, "stream-socket-word-count",
-                              "batch_start timestamp, word string, count bigint")
+    return _interval_job(spark, timed_words(lines, "value", "ts"), "ts", ["word"], "count", seconds,
+                         "stream-socket-word-count", "batch_start timestamp, word string, count bigint")
 
 
 def stream_batch_top_terms_from_tables(spark: SparkSession, tables_dir: str, seconds: int = 1,
@@ -187,14 +201,14 @@ def stream_batch_top_terms_from_tables(spark: SparkSession, tables_dir: str, sec
     """The ``k`` most searched terms of each one-second arrival batch, ranked batch by batch."""
     searches = table_stream(spark, tables_dir, "search_log")
     terms = search_terms(searches).where(F.col("term").isNotNull())
-    counts = interval_counts(terms, "received_at", ["term"], seconds, "search_count")
 
-    def rank(batch: DataFrame) -> DataFrame:
-        ranked = top_n_per_group(batch, ["batch_start"], "search_count", "term", k)
+    def rank(counts: DataFrame) -> DataFrame:
+        ranked = top_n_per_group(counts, ["batch_start"], "search_count", "term", k)
         return ranked.select("batch_start", "rank", "term", "search_count")
 
-    return _complete_snapshot(spark, counts, "stream-batch-top-terms",
-                              "batch_start timestamp, rank int, term string, search_count bigint", rank)
+    return _interval_job(spark, terms, "received_at", ["term"], "search_count", seconds,
+                         "stream-batch-top-terms", "batch_start timestamp, rank int, term string, search_count bigint",
+                         rank, cluster=[])
 
 
 def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
