@@ -44,7 +44,7 @@ from tallyflow.streaming.runner import (
     read_snapshot,
     replace_snapshot,
 )
-from tallyflow.streaming.incremental import maintain_windows, read_windows
+from tallyflow.streaming.incremental import maintain_totals, maintain_windows, read_totals, read_windows
 from tallyflow.streaming.sources import decoded_bodies, line_stream, table_stream, text_file_stream
 
 TOP_K = 3
@@ -156,8 +156,10 @@ def stream_valid_clicks_per_user_from_tables(spark: SparkSession, tables_dir: st
     keyed = passing.select(field_at(tokens, 0).alias("day_token"), field_at(tokens, 1).alias("user")) \
                    .where(F.col("user").isNotNull())
     counts = keyed.groupBy("day_token", "user").agg(F.count(F.lit(1)).alias("clicks"))
-    return _complete_snapshot(spark, counts, "stream-valid-clicks-per-user",
-                              "day_token string, user string, clicks bigint")
+    # The key set grows with days and users: append changed totals only and resolve on read.
+    run = run_folder(spark, "stream-valid-clicks-per-user")
+    maintain_totals(counts, ["day_token", "user"], f"{run}/out", f"{run}/checkpoint")
+    return read_totals(spark, f"{run}/out", ["day_token", "user"], "day_token string, user string, clicks bigint")
 
 
 def stream_decoded_bodies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -194,3 +194,27 @@ def test_approx_hot_products_within_bound(spark, tmp_path):
     for r in got:
         assert 0 <= exact[r.product] - r.click_estimate <= n / (counters + 1)
     assert {r.product for r in got if r["rank"] == 1} == {exact.most_common(1)[0][0]}
+
+
+def test_changed_totals_resolve_to_latest(spark, tmp_path):
+    from tallyflow.streaming.incremental import maintain_totals, read_totals
+
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = "k string, v long"
+    spark.createDataFrame([("a", 1), ("b", 1), ("a", 1)], schema).coalesce(1).write.parquet(src)
+    os.utime(next(os.path.join(src, f) for f in os.listdir(src) if f.endswith(".parquet")), (1_700_000_000,) * 2)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        maintain_totals(stream.groupBy("k").agg(F.count(F.lit(1)).alias("n")), ["k"], out, ck)
+        return {r.k: r.n for r in read_totals(spark, out, ["k"], "k string, n bigint").collect()}
+
+    assert run() == {"a": 2, "b": 1}
+    before = set(os.listdir(src))
+    spark.createDataFrame([("b", 1), ("c", 1)], schema).coalesce(1).write.mode("append").parquet(src)
+    for name in set(os.listdir(src)) - before:
+        if name.endswith(".parquet"):
+            os.utime(os.path.join(src, name), (1_700_000_010,) * 2)
+    assert run() == {"a": 2, "b": 2, "c": 1}
+    written = spark.read.parquet(out)
+    assert written.where("batch_id = 1").count() == 2
