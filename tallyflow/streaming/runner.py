@@ -67,25 +67,29 @@ def batch_partitions(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
-def read_snapshot(spark, path: str, schema: str) -> DataFrame:
-    """The last snapshot written at ``path``, or an empty frame when no batch produced one."""
+def _missing(error: Exception) -> bool:
+    text = str(error)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def read_or_empty(spark, path: str, schema: str) -> DataFrame:
+    """Parquet at ``path``, or an empty frame of ``schema`` when no batch has written there yet."""
     try:
         return spark.read.parquet(path)
     except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+        if _missing(error):
             return spark.createDataFrame([], schema)
         raise
 
 
+def read_snapshot(spark, path: str, schema: str) -> DataFrame:
+    """The last snapshot written at ``path`` by ``replace_snapshot``."""
+    return read_or_empty(spark, path, schema)
+
+
 def read_batches(spark, path: str, schema: str) -> DataFrame:
     """All ``batch_id=<n>`` folders written at ``path`` (with a ``batch_id`` column)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema + ", batch_id bigint")
-        raise
+    return read_or_empty(spark, path, schema + ", batch_id bigint")
 
 
 def stream_checkpointed(spark, query_name: str) -> str:
