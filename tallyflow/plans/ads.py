@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyflow.functions import field_at, split_tokens
 from tallyflow.operators import broadcast_if_small, exclude_flagged, flagged_keys, from_collection

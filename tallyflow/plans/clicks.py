@@ -133,18 +133,7 @@ WHERE rank <= 3
 """
 
 
-def sliding_window_sql(rows: str, keys: str, measure: str) -> str:
-    """DuckDB counts per 60 s window sliding by 10 s: each row joins its 6 windows."""
-    return f"""
-SELECT make_timestamp((epoch_us(received_at) // 10000000 - i) * 10000000) AS window_start,
-       make_timestamp((epoch_us(received_at) // 10000000 - i) * 10000000 + 60000000) AS window_end,
-       {keys}, count(*)::BIGINT AS {measure}
-FROM ({rows}), range(6) r(i)
-GROUP BY ALL
-"""
-
-
-SLIDING_PRODUCT_COUNTS_SQL = sliding_window_sql(
+SLIDING_PRODUCT_COUNTS_SQL = q.sliding_window_sql(
     f"SELECT * FROM ({PARSE_CLICK_LINES_SQL}) WHERE category IS NOT NULL", "category, product", "click_count")
 
 HOT_PRODUCTS_PER_WINDOW_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions import field_at, split_tokens, utc_hour
 from tallyflow.operators import count_by_key, top_n_per_group
 from tallyflow.operators.sketches import heavy_hitters
+from tallyflow.operators.windows import sliding_counts
 from tallyflow.plans import sql_fragments as q
 from tallyflow.session import read_table
 
@@ -29,6 +30,16 @@ def hot_terms_per_hour(terms: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("hour_start", "rank", "term", "search_count")
 
 
+def hot_terms_per_window(terms: DataFrame, k: int = 3, length: str = "60 seconds",
+                         slide: str = "10 seconds") -> DataFrame:
+    """``(window_start, window_end, rank, term, search_count)``: the top ``k`` terms in every sliding
+    window over the whole log; the batch form of the hot-terms stream."""
+    counts = sliding_counts(terms.where(F.col("term").isNotNull()), "received_at", ["term"], "search_count",
+                            length, slide, cluster=[])
+    ranked = top_n_per_group(counts, ["window_start"], "search_count", "term", k)
+    return ranked.select("window_start", "window_end", "rank", "term", "search_count")
+
+
 def approx_top_terms(terms: DataFrame, k: int = 10, counters: int = 200) -> DataFrame:
     """``(term, count_estimate)``: the ``k`` most searched terms from a Misra-Gries summary.
 
@@ -56,6 +67,10 @@ def approx_top_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return approx_top_terms(_terms(spark, tables_dir))
 
 
+def hot_terms_per_window_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_terms_per_window(_terms(spark, tables_dir))
+
+
 SEARCH_TERMS_SQL = f"""
 SELECT search_id, received_at, {q.java_field('line', 1)} AS term FROM search_log
 """
@@ -69,3 +84,13 @@ SELECT hour_start, rank::INTEGER AS rank, term, search_count FROM (
         FROM ({SEARCH_TERMS_SQL}) WHERE term IS NOT NULL GROUP BY ALL))
 WHERE rank <= 3
 """
+
+SLIDING_TERM_COUNTS_SQL = q.sliding_window_sql(
+    f"SELECT received_at, term FROM ({SEARCH_TERMS_SQL}) WHERE term IS NOT NULL", "term", "search_count")
+
+HOT_TERMS_PER_WINDOW_SQL = f"""
+SELECT window_start, window_end, rank::INTEGER AS rank, term, search_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY search_count DESC, term) AS rank
+  FROM ({SLIDING_TERM_COUNTS_SQL}))
+WHERE rank <= 3
+"""

@@ -23,7 +23,6 @@ from tallyflow.operators.windows import (
     interval_counts,
     pane_counts,
     sliding_counts,
-    windows_from_panes,
 )
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.ads import click_user, filter_blocked_clicks
@@ -31,11 +30,12 @@ from tallyflow.plans.clicks import (
     CLICKS_PER_CATEGORY_SQL,
     HOT_PRODUCTS_PER_WINDOW_SQL,
     SLIDING_PRODUCT_COUNTS_SQL,
-    sliding_window_sql,
+    complete_clicks,
+    parse_click_lines,
 )
-from tallyflow.plans.clicks import complete_clicks, parse_click_lines
-from tallyflow.plans.search import search_terms
+from tallyflow.plans.search import HOT_TERMS_PER_WINDOW_SQL, SLIDING_TERM_COUNTS_SQL, search_terms
 from tallyflow.session import read_table, run_folder
+from tallyflow.streaming.incremental import maintain_totals, maintain_windows, read_totals, read_windows
 from tallyflow.streaming.runner import (
     append_files,
     batch_partitions,
@@ -44,7 +44,6 @@ from tallyflow.streaming.runner import (
     read_snapshot,
     replace_snapshot,
 )
-from tallyflow.streaming.incremental import maintain_totals, maintain_windows, read_totals, read_windows
 from tallyflow.streaming.sources import decoded_bodies, line_stream, table_stream, text_file_stream
 
 TOP_K = 3
@@ -391,15 +390,9 @@ STREAM_SLIDING_PRODUCT_COUNTS_SQL = SLIDING_PRODUCT_COUNTS_SQL
 
 STREAM_HOT_PRODUCTS_SQL = HOT_PRODUCTS_PER_WINDOW_SQL
 
-STREAM_SLIDING_TERM_COUNTS_SQL = sliding_window_sql(f"SELECT * FROM ({_TERMS}) WHERE term IS NOT NULL", "term",
-                                                   "search_count")
+STREAM_SLIDING_TERM_COUNTS_SQL = SLIDING_TERM_COUNTS_SQL
 
-STREAM_HOT_TERMS_SQL = f"""
-SELECT window_start, window_end, rank::INTEGER AS rank, term, search_count FROM (
-  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY search_count DESC, term) AS rank
-  FROM ({STREAM_SLIDING_TERM_COUNTS_SQL}))
-WHERE rank <= 3
-"""
+STREAM_HOT_TERMS_SQL = HOT_TERMS_PER_WINDOW_SQL
 
 
 # ----------------------------------------------------------------------------- database snapshots

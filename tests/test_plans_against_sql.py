@@ -27,6 +27,7 @@ CASES = [
     (clicks.hot_products_per_window_from_tables, clicks.HOT_PRODUCTS_PER_WINDOW_SQL),
     (search.search_terms_from_tables, search.SEARCH_TERMS_SQL),
     (search.hot_terms_per_hour_from_tables, search.HOT_TERMS_PER_HOUR_SQL),
+    (search.hot_terms_per_window_from_tables, search.HOT_TERMS_PER_WINDOW_SQL),
     (ads.key_ad_clicks_by_user_from_tables, ads.KEY_AD_CLICKS_BY_USER_SQL),
     (ads.filter_by_literal_blocklist_from_tables, ads.FILTER_BY_LITERAL_BLOCKLIST_SQL),
     (ads.blocked_users_seen_from_tables, ads.BLOCKED_USERS_SEEN_SQL),
@@ -108,3 +109,12 @@ def test_approx_top_terms_within_allowed_error(spark, tables_dir):
     for term, n in exact.items():
         if n > c10 + 0.02 * total:
             assert term in got
+
+
+def test_hot_terms_stream_equals_batch(spark, tables_dir):
+    from collections import Counter
+
+    batch = search.hot_terms_per_window_from_tables(spark, tables_dir)
+    stream = streams.stream_hot_terms_from_tables(spark, tables_dir)
+    assert batch.columns == stream.columns
+    assert Counter(tuple(r) for r in batch.collect()) == Counter(tuple(r) for r in stream.collect())
