@@ -218,3 +218,9 @@ def test_changed_totals_resolve_to_latest(spark, tmp_path):
     assert run() == {"a": 2, "b": 2, "c": 1}
     written = spark.read.parquet(out)
     assert written.where("batch_id = 1").count() == 2
+
+
+def test_file_names_with_spaces_percent_and_plus(spark, tmp_path):
+    root = str(tmp_path / "in 50%+")
+    _write(f"{root}/sub dir/f 1%x+y.txt", "hello\n", 1_700_000_000)
+    assert [tuple(r) for r in read_text_files(spark, root).collect()] == [("sub dir/f 1%x+y.txt", "hello")]
