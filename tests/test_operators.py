@@ -159,3 +159,10 @@ def test_observed_score_total_written_in_one_pass(spark, tmp_path):
     rows, score_total = observed_score_total_to(parse_score_lines(lines), str(tmp_path / "rows"))
     assert score_total == 2147483652
     assert sorted(tuple(r) for r in rows.collect()) == [(1, "a", 5), (2, "b", None), (3, "a", 2147483647)]
+
+
+def test_command_line_lists_jobs():
+    from tallyflow.__main__ import jobs
+
+    names = jobs()
+    assert {"word_count", "top_products_per_category", "stream_hot_products", "qualify_and_enrich_json"} <= set(names)
