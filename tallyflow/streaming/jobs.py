@@ -5,9 +5,11 @@ that starts it on a source, writes to a sink in a fresh folder under the shared
 the ``availableNow`` run to finish and returns the sink's contents as a batch DataFrame.
 
 Windows are ``[start, start + length)`` aligned to the epoch on the row's arrival time
-(``received_at``). Jobs that must count rows "however late" keep every window in state and emit the
-complete table (``complete`` mode); pass ``watermark`` where bounded state matters more than late
-rows, as the watermarked hot-products job does.
+(``received_at``). Jobs that must count rows however late they arrive keep one count per pane
+(10 s, or the interval itself for arrival intervals) for every pane ever seen, emit only the panes
+that changed, and rebuild just the window hours those panes touch (``tallyflow.streaming.
+incremental``). Where bounded state matters more than late rows, the watermarked and approximate
+hot-products jobs close windows behind a watermark and drop their state.
 """
 
 from __future__ import annotations
@@ -58,6 +60,8 @@ def timed_words(lines: DataFrame, column: str, ts: str) -> DataFrame:
 
 def product_window_counts(clicks: DataFrame, watermark: str | None = None, length: str = WINDOW_LENGTH,
                           slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Clicks per (sliding window, category, product), counted directly per window (with a
+    watermark, windows close and leave state once the watermark passes their end)."""
     return sliding_counts(complete_clicks(parse_click_lines(clicks)), "received_at",
                           ["category", "product"], "click_count", length, slide, watermark)
 
