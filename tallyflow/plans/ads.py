@@ -54,14 +54,23 @@ def blocked_users_seen(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 
 def key_ad_clicks_by_user_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(ad_click_id, user, line)``: the user field as key, the whole line kept. Reads ad_clicks
+    from ``tables_dir``.
+    """
     return key_ad_clicks_by_user(read_table(spark, tables_dir, "ad_clicks"))
 
 
 def filter_by_literal_blocklist_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(ad_click_id, line)`` of clicks not blocked by an in-code list of (user, blocked) pairs.
+    Reads ad_clicks from ``tables_dir``.
+    """
     return filter_by_literal_blocklist(read_table(spark, tables_dir, "ad_clicks"))
 
 
 def blocked_users_seen_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(user)``: blocked users that appear in at least one click line. Reads ad_clicks, blocklist
+    from ``tables_dir``.
+    """
     return blocked_users_seen(read_table(spark, tables_dir, "ad_clicks"),
                               read_table(spark, tables_dir, "blocklist"))
 

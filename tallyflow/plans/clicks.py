@@ -79,26 +79,43 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_click_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(click_id, received_at, user, product, category)``, one row per delivered line. Reads
+    product_clicks from ``tables_dir``.
+    """
     return _parsed(spark, tables_dir)
 
 
 def clicks_per_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(category, clicks)`` over every delivered line. Reads product_clicks from ``tables_dir``."""
     return clicks_per_category(_parsed(spark, tables_dir))
 
 
 def top_products_per_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(category, rank, product, click_count)``: the ``k`` most-clicked products per category,
+    ties broken by product ascending. Reads product_clicks from ``tables_dir``.
+    """
     return top_products_per_category(_parsed(spark, tables_dir))
 
 
 def hot_products_per_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(day, category, rank, product, click_count)``: top ``k`` products per UTC day and category.
+    Reads product_clicks from ``tables_dir``.
+    """
     return hot_products_per_day(_parsed(spark, tables_dir))
 
 
 def approx_distinct_users_per_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(category, users_estimate)`` from a fixed-size HyperLogLog sketch per category. Reads
+    product_clicks from ``tables_dir``.
+    """
     return approx_distinct_users_per_category(_parsed(spark, tables_dir))
 
 
 def hot_products_per_window_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(window_start, window_end, category, rank, product, click_count)``: the top ``k`` products
+    per category in every sliding window over the whole log. Reads product_clicks from
+    ``tables_dir``.
+    """
     return hot_products_per_window(_parsed(spark, tables_dir))
 
 

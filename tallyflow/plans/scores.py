@@ -109,14 +109,23 @@ def _score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_score_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(line_id, class, score)`` for every line; ``score`` is null for malformed lines. Reads
+    score_lines from ``tables_dir``.
+    """
     return parse_score_lines(_score_lines(spark, tables_dir))
 
 
 def double_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(line_id, score, doubled)`` for valid lines; ``doubled`` is 64-bit, so it cannot overflow.
+    Reads score_lines from ``tables_dir``.
+    """
     return double_scores(parse_score_lines(_score_lines(spark, tables_dir)))
 
 
 def total_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the 64-bit sum of all valid scores (null when there are none). Reads score_lines
+    from ``tables_dir``.
+    """
     return total_score(parse_score_lines(_score_lines(spark, tables_dir)))
 
 
@@ -133,24 +142,41 @@ def observed_score_total_to(parsed: DataFrame, path: str) -> tuple[DataFrame, in
 
 
 def observed_score_total_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed rows unchanged, plus an ``Observation`` whose ``total`` is the score sum, gathered
+    while the rows are produced (no second scan). Reads score_lines from ``tables_dir``.
+    """
     rows, _ = observed_score_total_to(parse_score_lines(_score_lines(spark, tables_dir)),
                                       run_folder(spark, "observed-score-lines"))
     return rows
 
 
 def scores_by_class_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(class, scores)``: every valid score of each class in ascending order, duplicates kept.
+    Reads score_lines from ``tables_dir``.
+    """
     return scores_by_class(parse_score_lines(_score_lines(spark, tables_dir)))
 
 
 def score_sum_by_class_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(class, lines, score_sum)``: number of valid lines and 64-bit score sum per class. Reads
+    score_lines from ``tables_dir``.
+    """
     return score_sum_by_class(parse_score_lines(_score_lines(spark, tables_dir)))
 
 
 def cached_score_summaries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the parsed rows, compute the valid-line count and the score total from the kept copy,
+    release it, and return both figures as one row ``(valid_lines, total)``. Reads score_lines from
+    ``tables_dir``.
+    """
     return cached_score_summaries(parse_score_lines(_score_lines(spark, tables_dir)))
 
 
 def top_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(class, scores)``: the ``k`` largest scores of each class, descending, equal scores kept,
+    padded with nulls to ``k`` entries. Malformed lines are left out. Reads score_lines from
+    ``tables_dir``.
+    """
     lines = _score_lines(spark, tables_dir)
     quarantine(malformed_score_lines(lines), run_folder(spark, "malformed-score-lines"))
     return top_scores(parse_score_lines(lines))

@@ -56,18 +56,31 @@ def _terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(search_id, received_at, term)``, one row per delivered line; term null when missing. Reads
+    search_log from ``tables_dir``.
+    """
     return _terms(spark, tables_dir)
 
 
 def hot_terms_per_hour_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(hour_start, rank, term, search_count)``: the ``k`` most searched terms of each UTC hour.
+    Reads search_log from ``tables_dir``.
+    """
     return hot_terms_per_hour(_terms(spark, tables_dir))
 
 
 def approx_top_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(term, count_estimate)``: the ``k`` most searched terms from a Misra-Gries summary. Reads
+    search_log from ``tables_dir``.
+    """
     return approx_top_terms(_terms(spark, tables_dir))
 
 
 def hot_terms_per_window_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(window_start, window_end, rank, term, search_count)``: the top ``k`` terms in every
+    sliding window over the whole log; the batch form of the hot-terms stream. Reads search_log from
+    ``tables_dir``.
+    """
     return hot_terms_per_window(_terms(spark, tables_dir))
 
 

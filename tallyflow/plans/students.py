@@ -139,34 +139,57 @@ def _infos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_student_scores_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split JSON score lines into ``(line_id, name, score)`` records and malformed lines. Reads
+    student_scores from ``tables_dir``.
+    """
     good, bad = parse_student_scores_json(read_table(spark, tables_dir, "student_scores"))
     quarantine(bad, run_folder(spark, "malformed-student-scores"))
     return good
 
 
 def parse_student_infos_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(line_id, name, age)`` for every line; fields are null where the JSON does not supply them.
+    Reads student_infos from ``tables_dir``.
+    """
     return _infos(spark, tables_dir)
 
 
 def scores_at_least_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score records with ``score >= threshold``; null scores never pass. Reads student_scores from
+    ``tables_dir``.
+    """
     return scores_at_least(_scores(spark, tables_dir))
 
 
 def students_in_name_list_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score records whose name equals an entry of ``names`` exactly. Reads student_scores from
+    ``tables_dir``.
+    """
     return students_in_name_list(_scores(spark, tables_dir))
 
 
 def infos_of_good_students_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Info rows ``(line_id, name, age)`` of students with a good score, each row once. Reads
+    student_infos, student_scores from ``tables_dir``.
+    """
     return infos_of_good_students(_scores(spark, tables_dir), _infos(spark, tables_dir))
 
 
 def qualify_and_enrich_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse score and info JSON strings with declared types, keep scores of at least ``threshold``,
+    add each student's age, and write the result as JSON Lines to ``output``, replacing earlier
+    output. Returns the written rows read back with their declared schema. Reads student_infos,
+    student_scores from ``tables_dir``.
+    """
     return qualify_and_enrich_json(spark, read_table(spark, tables_dir, "student_scores"),
                                    read_table(spark, tables_dir, "student_infos"),
                                    run_folder(spark, "good-students-json"))
 
 
 def parse_hive_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(line_id, file_name, name, value)`` from Hive default text lines. Reads hive_lines from
+    ``tables_dir``.
+    """
     return parse_hive_lines(read_table(spark, tables_dir, "hive_lines"))
 
 

@@ -56,18 +56,30 @@ def tokens_per_line(lines: DataFrame, key: str = "line_id", column: str = "value
 
 
 def word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, count)``: occurrences of every distinct word, combined per partition before the
+    shuffle. Reads text_lines from ``tables_dir``.
+    """
     return word_count(read_table(spark, tables_dir, "text_lines"))
 
 
 def words_by_frequency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(position, word, count)`` for all words, most frequent first, ties by word ascending. Reads
+    text_lines from ``tables_dir``.
+    """
     return words_by_frequency(read_table(spark, tables_dir, "text_lines"))
 
 
 def top_words_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(position, word, count)`` for the ``k`` most frequent words; ``show`` prints a preview.
+    Reads text_lines from ``tables_dir``.
+    """
     return top_words(read_table(spark, tables_dir, "text_lines"), show=True)
 
 
 def tokens_per_line_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(line_id, position, token)``: one row per token with its zero-based position in the line.
+    Reads text_lines from ``tables_dir``.
+    """
     return tokens_per_line(read_table(spark, tables_dir, "text_lines"))
 
 
