@@ -332,15 +332,23 @@ def text_file_lines(spark: SparkSession, folder: str, output: str, checkpoint: s
     return spark.read.schema(lines.schema).parquet(output)
 
 
-def running_word_count(spark: SparkSession, folder: str, output: str, checkpoint: str) -> DataFrame:
+def running_word_count(spark: SparkSession, folder: str, output: str, checkpoint: str,
+                       emit: str = "all") -> DataFrame:
     """Running word totals over the text files landing in ``folder``, one batch per file.
 
-    The totals live in the checkpointed state; after every batch ``output`` is replaced by the full
-    table of words seen so far. A restart on the same ``checkpoint`` resumes the totals.
+    The totals live in the checkpointed state, and a restart on the same ``checkpoint`` resumes
+    them. With ``emit="all"`` every batch replaces ``output`` with the full table of words seen so
+    far; with ``emit="changed"`` a batch appends only the words whose totals changed (for
+    vocabularies too large to rewrite every batch) and the latest totals are resolved on read.
     """
     lines = text_file_stream(spark, folder, max_files_per_trigger=1)
     counts = lines.select(F.explode(split_tokens("value")).alias("word")) \
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    if emit == "changed":
+        maintain_totals(counts, ["word"], output, checkpoint)
+        return read_totals(spark, output, ["word"], "word string, count bigint")
+    if emit != "all":
+        raise ValueError(f"emit must be 'all' or 'changed', not {emit!r}")
     foreach_batch(counts, replace_snapshot(output), checkpoint, "complete")
     return read_snapshot(spark, output, "word string, count bigint")
 

@@ -224,3 +224,12 @@ def test_file_names_with_spaces_percent_and_plus(spark, tmp_path):
     root = str(tmp_path / "in 50%+")
     _write(f"{root}/sub dir/f 1%x+y.txt", "hello\n", 1_700_000_000)
     assert [tuple(r) for r in read_text_files(spark, root).collect()] == [("sub dir/f 1%x+y.txt", "hello")]
+
+
+def test_running_counts_can_emit_changed_words_only(spark, tmp_path):
+    root, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _write(f"{root}/f0.txt", "a b a\n", 1_700_000_000)
+    _write(f"{root}/f1.txt", "b c\n", 1_700_000_010)
+    got = streams.running_word_count(spark, root, out, ck, emit="changed")
+    assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 2, "c": 1}
+    assert spark.read.parquet(out).where("batch_id = 1").count() == 2
