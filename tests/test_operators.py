@@ -166,3 +166,21 @@ def test_command_line_lists_jobs():
 
     names = jobs()
     assert {"word_count", "top_products_per_category", "stream_hot_products", "qualify_and_enrich_json"} <= set(names)
+
+
+def test_threshold_and_join_with_quotes_and_nulls(spark):
+    from tallyflow.plans.students import qualify_and_enrich
+
+    # Names made up for the test; one carries an apostrophe.
+    scores = spark.createDataFrame([("O'Neil", 80), ("b", 79), ("c", 95), ("d", None)], "name string, score int")
+    ages = spark.createDataFrame([("O'Neil", 20), ("b", 21)], "name string, age int")
+    assert [tuple(r) for r in qualify_and_enrich(scores, ages).collect()] == [("O'Neil", 80, 20)]
+
+
+def test_click_fields_keep_underscores(spark):
+    from tallyflow.plans.clicks import parse_click_lines
+
+    # A click line made up for the test.
+    df = spark.createDataFrame([(1, None, "u1 usb_hub home_office")], "click_id long, received_at timestamp, line string")
+    row = parse_click_lines(df).first()
+    assert (row.user, row.product, row.category) == ("u1", "usb_hub", "home_office")

@@ -40,3 +40,13 @@ def test_hourly_terms_stay_in_codegen(spark, tables_dir):
 def test_filter_pushdown_for_threshold(spark, tables_dir):
     df = spark.read.parquet(f"{tables_dir}/people.parquet").where(F.col("age") >= 80).select("name")
     assert "GreaterThanOrEqual(age,80)" in _plan(df)
+
+
+def test_top_scores_limit_each_class_before_the_shuffle(spark, tables_dir):
+    plan = _plan(scores.top_scores_from_tables(spark, tables_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_sliding_windows_count_panes_before_expanding(spark, tables_dir):
+    plan = _plan(clicks.hot_products_per_window_from_tables(spark, tables_dir))
+    assert "partial_count" in plan and "Expand" not in plan
