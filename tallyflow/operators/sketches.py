@@ -34,16 +34,6 @@ def approx_distinct(df: DataFrame, groups: list[str], column: str, alias: str,
         F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("bigint").alias(alias))
 
 
-def _reduce_summary(keys: list, counts: list, counters: int) -> tuple[list, list]:
-    """Misra-Gries reduction: when more than ``counters`` keys are held, subtract the
-    (counters+1)-th largest count from all and keep the positive ones."""
-    if len(keys) <= counters:
-        return keys, counts
-    cut = sorted(counts, reverse=True)[counters]
-    kept = [(k, c - cut) for k, c in zip(keys, counts) if c - cut > 0]
-    return [k for k, _ in kept], [c for _, c in kept]
-
-
 def _summarise(column: str, counters: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pandas as pd
