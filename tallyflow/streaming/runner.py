@@ -98,3 +98,12 @@ def stream_checkpointed(spark, query_name: str) -> str:
     from tallyflow.session import shared_dir
 
     return f"{shared_dir(spark)}/tallyflow/checkpoints/{query_name}"
+
+
+def console_preview(stream: DataFrame, checkpoint: str, num_rows: int = 20, output_mode: str = "append",
+                    trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch on the console (a preview for people
+    watching a job; results meant for use go to a durable sink)."""
+    writer = stream.writeStream.format("console").option("numRows", num_rows).option("truncate", "false") \
+        .outputMode(output_mode)
+    return _finish(_start(writer, checkpoint, trigger, None), wait)

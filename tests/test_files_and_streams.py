@@ -233,3 +233,13 @@ def test_running_counts_can_emit_changed_words_only(spark, tmp_path):
     got = streams.running_word_count(spark, root, out, ck, emit="changed")
     assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 2, "c": 1}
     assert spark.read.parquet(out).where("batch_id = 1").count() == 2
+
+
+def test_console_preview_runs_to_completion(spark, tmp_path, capsys):
+    from tallyflow.streaming.runner import console_preview
+    from tallyflow.streaming.sources import text_file_stream
+
+    root = str(tmp_path / "in")
+    _write(f"{root}/f0.txt", "a b\n", 1_700_000_000)
+    query = console_preview(text_file_stream(spark, root), str(tmp_path / "ck"), num_rows=5)
+    assert query.lastProgress["numInputRows"] == 1
