@@ -314,12 +314,15 @@ def _file_words(batch: DataFrame) -> DataFrame:
     return words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def file_word_counts(spark: SparkSession, folder: str, output: str, checkpoint: str) -> DataFrame:
-    """Word counts of each text file landing in ``folder``, one micro-batch per file.
+def file_word_counts(spark: SparkSession, folder: str, output: str, checkpoint: str,
+                     files_per_batch: int = 1) -> DataFrame:
+    """Word counts of each text file landing in ``folder``, one micro-batch per file by default.
 
-    Each batch is counted on its own (no state between batches) and written under its batch id.
+    Each batch is counted on its own (no state between batches), per file, and written under its
+    batch id. A file is always read whole within one batch, so the per-file counts do not depend on
+    ``files_per_batch``; raise it when many small files land at once.
     """
-    lines = text_file_stream(spark, folder, max_files_per_trigger=1)
+    lines = text_file_stream(spark, folder, max_files_per_trigger=files_per_batch)
     foreach_batch(lines, batch_partitions(output, _file_words), checkpoint, "append")
     written = read_batches(spark, output, "file_name string, word string, count bigint")
     return written.groupBy("file_name", "word").agg(F.sum("count").alias("count"))
@@ -333,15 +336,16 @@ def text_file_lines(spark: SparkSession, folder: str, output: str, checkpoint: s
 
 
 def running_word_count(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                       emit: str = "all") -> DataFrame:
-    """Running word totals over the text files landing in ``folder``, one batch per file.
+                       emit: str = "all", files_per_batch: int = 1) -> DataFrame:
+    """Running word totals over the text files landing in ``folder``, ``files_per_batch`` files per
+    batch (one by default).
 
     The totals live in the checkpointed state, and a restart on the same ``checkpoint`` resumes
     them. With ``emit="all"`` every batch replaces ``output`` with the full table of words seen so
     far; with ``emit="changed"`` a batch appends only the words whose totals changed (for
     vocabularies too large to rewrite every batch) and the latest totals are resolved on read.
     """
-    lines = text_file_stream(spark, folder, max_files_per_trigger=1)
+    lines = text_file_stream(spark, folder, max_files_per_trigger=files_per_batch)
     counts = lines.select(F.explode(split_tokens("value")).alias("word")) \
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     if emit == "changed":

@@ -243,3 +243,12 @@ def test_console_preview_runs_to_completion(spark, tmp_path, capsys):
     _write(f"{root}/f0.txt", "a b\n", 1_700_000_000)
     query = console_preview(text_file_stream(spark, root), str(tmp_path / "ck"), num_rows=5)
     assert query.lastProgress["numInputRows"] == 1
+
+
+def test_file_word_counts_do_not_depend_on_batching(spark, tmp_path):
+    root = str(tmp_path / "in")
+    for i, text in enumerate(["a b a\n", "b c\n", "a\n"]):
+        _write(f"{root}/f{i}.txt", text, 1_700_000_000 + 10 * i)
+    one = streams.file_word_counts(spark, root, str(tmp_path / "o1"), str(tmp_path / "c1"))
+    many = streams.file_word_counts(spark, root, str(tmp_path / "o2"), str(tmp_path / "c2"), files_per_batch=10)
+    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in many.collect())
