@@ -121,13 +121,13 @@ def stream_blocklist_filter_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 def blocklist_filter_to_files(spark: SparkSession, source_folder: str, blocklist: DataFrame,
-                              output: str, checkpoint: str) -> DataFrame:
+                              output: str, checkpoint: str, files_per_batch: int = 100) -> DataFrame:
     """Filter the ad-click Parquet files present in ``source_folder`` into ``output`` and stop.
 
     Started again on the same ``checkpoint`` after more files land, it processes only the new
     files: no row is lost or written twice across the restart.
     """
-    clicks = table_stream(spark, source_folder, max_files_per_trigger=1)
+    clicks = table_stream(spark, source_folder, max_files_per_trigger=files_per_batch)
     passing = filter_blocked_clicks(clicks, blocklist).select("ad_click_id", "line")
     append_files(passing, output, checkpoint)
     return spark.read.schema(passing.schema).parquet(output)
