@@ -261,7 +261,7 @@ HOT_PRODUCTS_SCHEMA = ("window_start timestamp, window_end timestamp, category s
 
 
 def hot_products_of_files(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 10) -> DataFrame:
     """Hot products over the product-click Parquet files present in ``source_folder``, then stop.
 
     Window counts live in the checkpoint: a restart on the same ``checkpoint`` after more files land
