@@ -31,8 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
             f"Set {_CHECKPOINT_CONF} to a shared folder (HDFS, S3, ...) before running jobs "
             "that checkpoint or stage intermediate results."
         )
+    # The setting is static once the session runs; registering the folder with the SparkContext
+    # makes later calls (and DataFrame.checkpoint) find it.
     folder = tempfile.mkdtemp(prefix="tallyflow-")
-    spark.conf.set(_CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

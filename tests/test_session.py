@@ -1,27 +1,49 @@
 """Where jobs keep checkpoints and intermediate results."""
 
+import os
+
+import pytest
+
 from tallyflow.session import run_folder, shared_dir
 
 
-def test_shared_dir_follows_the_session_setting(spark, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        spark.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
-        assert shared_dir(spark) == str(tmp_path / "shared")
-        first, second = run_folder(spark, "job"), run_folder(spark, "job")
-        assert first != second and first.startswith(str(tmp_path / "shared") + "/tallyflow/job-")
-    finally:
-        if before is None:
-            spark.conf.unset("spark.checkpoint.dir")
-        else:
-            spark.conf.set("spark.checkpoint.dir", before)
-
-
-def test_shared_dir_falls_back_in_local_mode(spark):
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        spark.conf.unset("spark.checkpoint.dir")
-        assert shared_dir(spark)
-    finally:
-        if before is not None:
-            spark.conf.set("spark.checkpoint.dir", before)
+def test_runs_get_fresh_folders_under_the_shared_folder(spark):
+    base = shared_dir(spark)
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second
+    assert first.startswith(base + "/tallyflow/job-")
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.checkpoint = None
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, folder):
+        self.checkpoint = os.path.join(folder, "spark-id")
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_local_mode_without_setting_registers_a_private_folder():
+    session = _Session("local[4]")
+    folder = shared_dir(session)
+    assert os.path.isdir(folder)
+    assert shared_dir(session) == folder
+
+
+def test_cluster_without_setting_is_an_error():
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("yarn"))
