@@ -24,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return os.path.dirname(current.rstrip("/"))
+        return _local_path(os.path.dirname(current.rstrip("/")))
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
@@ -38,6 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _local_path(location: str) -> str:
+    """A ``file:`` URI as a plain path (other schemes are kept), so every caller sees one form."""
+    if location.startswith("file://"):
+        return location[len("file://"):] or "/"
+    if location.startswith("file:"):
+        return location[len("file:"):]
+    return location
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: point the SparkContext at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -47,3 +47,11 @@ def test_local_mode_without_setting_registers_a_private_folder():
 def test_cluster_without_setting_is_an_error():
     with pytest.raises(RuntimeError):
         shared_dir(_Session("yarn"))
+
+
+def test_local_file_uris_become_plain_paths():
+    session = _Session("local[4]")
+    session.sparkContext.checkpoint = "file:/data/shared/spark-id"
+    assert shared_dir(session) == "/data/shared"
+    session.sparkContext.checkpoint = "hdfs://nn/shared/spark-id"
+    assert shared_dir(session) == "hdfs://nn/shared"
