@@ -27,6 +27,12 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     return count_by_key(words(lines, column), "word", "count")
 
 
+def word_count_per_file(lines: DataFrame, file_column: str = "file_name", column: str = "value") -> DataFrame:
+    """``(file_name, word, count)``: occurrences of every word within each file only."""
+    pieces = lines.select(file_column, F.explode(split_tokens(column)).alias("word"))
+    return count_by_key(pieces, [file_column, "word"], "count")
+
+
 def word_count_of_files(spark: SparkSession, folder: str) -> DataFrame:
     """Word count of every line of the text files under ``folder``."""
     return word_count(read_text_files(spark, folder))
@@ -62,6 +68,12 @@ def word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(read_table(spark, tables_dir, "text_lines"))
 
 
+def word_count_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_name, word, count)``: occurrences of every word within each file only; the batch form
+    of the per-file stream counts. Reads text_lines from ``tables_dir``."""
+    return word_count_per_file(read_table(spark, tables_dir, "text_lines"))
+
+
 def words_by_frequency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(position, word, count)`` for all words, most frequent first, ties by word ascending. Reads
     text_lines from ``tables_dir``.
@@ -89,6 +101,12 @@ FROM (SELECT unnest({q.java_split('value')}) AS word FROM text_lines)
 GROUP BY word
 """
 
+WORD_COUNT_PER_FILE_SQL = f"""
+SELECT file_name, word, count(*)::BIGINT AS count
+FROM (SELECT file_name, unnest({q.java_split('value')}) AS word FROM text_lines)
+GROUP BY 1, 2
+"""
+
 WORDS_BY_FREQUENCY_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, word)::BIGINT AS position, word, count
 FROM ({WORD_COUNT_SQL})

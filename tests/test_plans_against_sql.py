@@ -12,6 +12,7 @@ CASES = [
     (words.top_words_from_tables, words.TOP_WORDS_SQL),
     (words.tokens_per_line_from_tables, words.TOKENS_PER_LINE_SQL),
     (words.word_count_from_tables, words.WORD_COUNT_SQL),
+    (words.word_count_per_file_from_tables, words.WORD_COUNT_PER_FILE_SQL),
     (scores.parse_score_lines_from_tables, scores.PARSE_SCORE_LINES_SQL),
     (scores.double_scores_from_tables, scores.DOUBLE_SCORES_SQL),
     (scores.total_score_from_tables, scores.TOTAL_SCORE_SQL),
