@@ -34,6 +34,7 @@ from tallyflow.operators.relational import (
     sql_over_views,
     total,
     union_all,
+    value_counts,
 )
 from tallyflow.operators.sizing import broadcast_if_small, row_count_at_most
 
@@ -43,5 +44,5 @@ __all__ = [
     "filter_at_least", "filter_in", "flagged_keys", "from_collection", "group_values",
     "inner_join", "key_by", "left_join", "lookup", "map_column", "mark_flagged", "number_rows",
     "observed_total", "project", "release", "row_count_at_most", "semi_join", "sort_by_measure",
-    "top_k", "top_n_per_group", "top_values_per_group", "total", "union_all",
+    "top_k", "top_n_per_group", "top_values_per_group", "total", "union_all", "value_counts",
 ]

@@ -123,13 +123,21 @@ def count_by_key(df: DataFrame, keys: str | Sequence[str], alias: str = "count")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
+def value_counts(df: DataFrame, key: str, value: str, alias: str = "count") -> DataFrame:
+    """``(key, value, count)``: how often each non-null value occurs per key - the run-length form
+    of ``group_values``, which stays small however many rows a key has."""
+    return df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias(alias))
+
+
 def group_values(df: DataFrame, key: str, value: str, alias: str = "values") -> DataFrame:
     """All values of each key as an ascending list, duplicates kept.
 
     Values are first counted per (key, value) - a partial aggregate that shrinks skewed keys to one
     row per distinct value - and only those counts are shuffled and expanded again into the list.
+    The expanded list of one key is still a single row: for keys with billions of rows keep the
+    ``value_counts`` form instead.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    counted = value_counts(df, key, value, "_n")
     pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))))
     expanded = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
     return counted.groupBy(key).agg(expanded.alias(alias))
