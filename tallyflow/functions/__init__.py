@@ -11,7 +11,14 @@ from tallyflow.functions.text import (
     to_int,
 )
 from tallyflow.functions.time import bucket_start, utc_date, utc_hour
-from tallyflow.functions.json import json_field, json_is_object
+from tallyflow.functions.json import (
+    json_columns,
+    json_field,
+    json_is_object,
+    parse_json_column,
+    parsed_json,
+    schema_fields,
+)
 from tallyflow.functions.hive import hive_fields, hive_int, hive_text
 
 __all__ = [
@@ -24,8 +31,12 @@ __all__ = [
     "hive_fields",
     "hive_int",
     "hive_text",
+    "json_columns",
     "json_field",
     "json_is_object",
+    "parse_json_column",
+    "parsed_json",
+    "schema_fields",
     "split_tokens",
     "strict_int",
     "to_int",

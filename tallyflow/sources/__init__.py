@@ -1 +1,34 @@
 """Readers and writers: Parquet, JSON Lines, folders of text files, catalog tables and JDBC."""
+
+from tallyflow.sources.catalog import (
+    ensure_database,
+    load_into_table,
+    load_text_into_table,
+    recreate_table,
+    save_table,
+)
+from tallyflow.sources.files import (
+    read_json,
+    read_json_lines,
+    read_parquet,
+    read_text,
+    read_text_files,
+    write_json,
+    write_json_lines,
+    write_parquet,
+    write_text,
+)
+from tallyflow.sources.jdbc import (
+    column_bounds,
+    execute_update,
+    read_jdbc,
+    read_jdbc_partitioned,
+    write_jdbc,
+)
+
+__all__ = [
+    "column_bounds", "ensure_database", "execute_update", "load_into_table", "load_text_into_table",
+    "read_jdbc", "read_jdbc_partitioned", "read_json", "read_json_lines", "read_parquet", "read_text",
+    "read_text_files", "recreate_table", "save_table", "write_jdbc", "write_json", "write_json_lines",
+    "write_parquet", "write_text",
+]
