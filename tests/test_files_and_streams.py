@@ -252,3 +252,24 @@ def test_file_word_counts_do_not_depend_on_batching(spark, tmp_path):
     one = streams.file_word_counts(spark, root, str(tmp_path / "o1"), str(tmp_path / "c1"))
     many = streams.file_word_counts(spark, root, str(tmp_path / "o2"), str(tmp_path / "c2"), files_per_batch=10)
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in many.collect())
+
+
+def test_window_writer_survives_retried_batches(spark, tmp_path):
+    from tallyflow.streaming.incremental import read_windows, window_batch_writer
+
+    hour = 1_772_445_600_000_000  # an hour boundary, in epoch microseconds
+    schema = "_slot long, k string, _n long"
+    write = window_batch_writer(spark, ["k"], "n", str(tmp_path / "out"), str(tmp_path / "log"), 60, 10)
+    batch0 = spark.createDataFrame([(hour, "a", 2), (hour + 10_000_000, "b", 1)], schema)
+    # Batch 1 updates pane (hour, a) to 5 and adds a pane one hour later.
+    batch1 = spark.createDataFrame([(hour, "a", 5), (hour + 3_600_000_000, "c", 1)], schema)
+    write(batch0, 0)
+    write(batch0, 0)
+    write(batch1, 1)
+    write(batch1, 1)
+    got = read_windows(spark, str(tmp_path / "out"), "window_start timestamp, window_end timestamp, k string, n bigint")
+    counts = Counter()
+    for r in got.collect():
+        counts[(r.k, r.n)] += 1
+    # Every pane lands in six windows; pane (hour, a) now counts 5, b and c stay at 1.
+    assert counts == Counter({("a", 5): 6, ("b", 1): 6, ("c", 1): 6})
