@@ -273,3 +273,16 @@ def test_window_writer_survives_retried_batches(spark, tmp_path):
         counts[(r.k, r.n)] += 1
     # Every pane lands in six windows; pane (hour, a) now counts 5, b and c stay at 1.
     assert counts == Counter({("a", 5): 6, ("b", 1): 6, ("c", 1): 6})
+
+
+def test_stream_lines_from_any_source(spark, tmp_path):
+    from tallyflow.streaming.runner import append_files
+    from tallyflow.streaming.sources import stream_lines
+
+    root = str(tmp_path / "in")
+    _write(f"{root}/f0.txt", "a b\n\nc\n", 1_700_000_000)
+    lines = stream_lines(spark, "text", {"path": root, "lineSep": "\n"})
+    append_files(lines, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(r.value for r in got) == ["", "a b", "c"]
+    assert all(r.ts is not None for r in got)
