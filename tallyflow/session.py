@@ -21,11 +21,14 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(_CHECKPOINT_CONF, None)
     if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+        return _local_path(configured.rstrip("/"))
+    context = _context(spark)
+    if context is None:
+        raise RuntimeError(f"Set {_CHECKPOINT_CONF} when the session starts.")
+    current = context.getCheckpointDir()
     if current:
         return _local_path(os.path.dirname(current.rstrip("/")))
-    master = spark.sparkContext.master
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError(
             f"Set {_CHECKPOINT_CONF} to a shared folder (HDFS, S3, ...) before running jobs "
@@ -34,10 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
     # The setting is static once the session runs; registering the folder with the SparkContext
     # makes later calls (and DataFrame.checkpoint) find it.
     folder = tempfile.mkdtemp(prefix="tallyflow-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None where the session has none (Spark Connect clients)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _local_path(location: str) -> str:
     """A ``file:`` URI as a plain path (other schemes are kept), so every caller sees one form."""
     if location.startswith("file://"):
@@ -48,9 +59,11 @@ def _local_path(location: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: point the SparkContext at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    """Make ``DataFrame.checkpoint`` usable: point the SparkContext at the shared folder (Spark
+    Connect servers take the folder from their own ``spark.checkpoint.dir``)."""
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
