@@ -100,11 +100,12 @@ def blocked_users(blocklist: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------------- runners
 
-def _complete_snapshot(spark: SparkSession, stream: DataFrame, job: str, schema: str,
-                       transform=None) -> DataFrame:
+def _running_totals(spark: SparkSession, counts: DataFrame, keys: list[str], job: str, schema: str) -> DataFrame:
+    """Running totals kept in checkpointed state; each batch appends only the totals it changed and
+    the latest total per key is resolved on read."""
     run = run_folder(spark, job)
-    foreach_batch(stream, replace_snapshot(f"{run}/out", transform), f"{run}/checkpoint", "complete")
-    return read_snapshot(spark, f"{run}/out", schema)
+    maintain_totals(counts, keys, f"{run}/out", f"{run}/checkpoint")
+    return read_totals(spark, f"{run}/out", keys, schema)
 
 
 def _appended(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
@@ -148,7 +149,7 @@ def stream_blocked_click_audit_from_tables(spark: SparkSession, tables_dir: str)
     blocked = blocked_users(read_table(spark, tables_dir, "blocklist"))
     dropped = clicks.select(click_user().alias("user")).join(blocked, "user", "inner")
     counts = dropped.groupBy("user").agg(F.count(F.lit(1)).alias("dropped_clicks"))
-    return _complete_snapshot(spark, counts, "stream-blocked-click-audit", "user string, dropped_clicks bigint")
+    return _running_totals(spark, counts, ["user"], "stream-blocked-click-audit", "user string, dropped_clicks bigint")
 
 
 def stream_valid_clicks_per_user_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,10 +160,8 @@ def stream_valid_clicks_per_user_from_tables(spark: SparkSession, tables_dir: st
     keyed = passing.select(field_at(tokens, 0).alias("day_token"), field_at(tokens, 1).alias("user")) \
                    .where(F.col("user").isNotNull())
     counts = keyed.groupBy("day_token", "user").agg(F.count(F.lit(1)).alias("clicks"))
-    # The key set grows with days and users: append changed totals only and resolve on read.
-    run = run_folder(spark, "stream-valid-clicks-per-user")
-    maintain_totals(counts, ["day_token", "user"], f"{run}/out", f"{run}/checkpoint")
-    return read_totals(spark, f"{run}/out", ["day_token", "user"], "day_token string, user string, clicks bigint")
+    return _running_totals(spark, counts, ["day_token", "user"], "stream-valid-clicks-per-user",
+                           "day_token string, user string, clicks bigint")
 
 
 def stream_decoded_bodies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +219,8 @@ def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir:
     """Running click totals per category, kept in checkpointed state."""
     clicks = complete_clicks(parse_click_lines(table_stream(spark, tables_dir, "product_clicks")))
     counts = clicks.groupBy("category").agg(F.count(F.lit(1)).alias("clicks"))
-    return _complete_snapshot(spark, counts, "stream-running-category-clicks", "category string, clicks bigint")
+    return _running_totals(spark, counts, ["category"], "stream-running-category-clicks",
+                           "category string, clicks bigint")
 
 
 def _maintained(spark: SparkSession, panes: DataFrame, keys: list[str], measure: str, job: str, schema: str,
