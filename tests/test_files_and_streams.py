@@ -216,7 +216,7 @@ def test_changed_totals_resolve_to_latest(spark, tmp_path):
         if name.endswith(".parquet"):
             os.utime(os.path.join(src, name), (1_700_000_010,) * 2)
     assert run() == {"a": 2, "b": 2, "c": 1}
-    written = spark.read.parquet(out)
+    written = spark.read.parquet(out + "/changes")
     assert written.where("batch_id = 1").count() == 2
 
 
@@ -232,7 +232,7 @@ def test_running_counts_can_emit_changed_words_only(spark, tmp_path):
     _write(f"{root}/f1.txt", "b c\n", 1_700_000_010)
     got = streams.running_word_count(spark, root, out, ck, emit="changed")
     assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 2, "c": 1}
-    assert spark.read.parquet(out).where("batch_id = 1").count() == 2
+    assert spark.read.parquet(out + "/changes").where("batch_id = 1").count() == 2
 
 
 def test_console_preview_runs_to_completion(spark, tmp_path, capsys):
@@ -286,3 +286,35 @@ def test_stream_lines_from_any_source(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out")).collect()
     assert sorted(r.value for r in got) == ["", "a b", "c"]
     assert all(r.ts is not None for r in got)
+
+
+def test_compacted_totals_read_the_same(spark, tmp_path):
+    from tallyflow.streaming.incremental import compact_totals, maintain_totals, read_totals
+
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = "k string, v long"
+
+    def land(rows, stamp):
+        before = set(os.listdir(src)) if os.path.isdir(src) else set()
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        for name in set(os.listdir(src)) - before:
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(src, name), (stamp, stamp))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        maintain_totals(stream.groupBy("k").agg(F.count(F.lit(1)).alias("n")), ["k"], out, ck)
+
+    def totals():
+        return {r.k: r.n for r in read_totals(spark, out, ["k"], "k string, n bigint").collect()}
+
+    land([("a", 1), ("b", 1)], 1_700_000_000)
+    run()
+    land([("a", 1)], 1_700_000_010)
+    run()
+    assert compact_totals(spark, out, ["k"], "k string, n bigint") == 1
+    assert totals() == {"a": 2, "b": 1}
+    assert compact_totals(spark, out, ["k"], "k string, n bigint") == 1
+    land([("b", 1), ("c", 1)], 1_700_000_020)
+    run()
+    assert totals() == {"a": 2, "b": 2, "c": 1}
