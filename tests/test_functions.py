@@ -114,3 +114,54 @@ def test_utc_buckets_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(expected) == tuple(shifted)
     assert expected[0] == "2026-03-02"
+
+
+def test_split_tokens_matches_java_rules_on_random_text(spark):
+    import random
+
+    rnd = random.Random(5)
+    alphabet = [" ", " ", "a", "b", "\t", "é", "　", ","]
+    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    got = [r[0] for r in _one_col(spark, samples).select(split_tokens("v")).collect()]
+    assert got == [_java_split(s) for s in samples]
+
+
+def test_strict_int_matches_a_plain_parser_on_random_text(spark):
+    import random
+    import re
+
+    rnd = random.Random(9)
+    alphabet = ["0", "1", "9", "7", "+", "-", " ", "\t", ".", "x"]
+    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 11))) for _ in range(400)]
+    samples += ["2147483647", "2147483648", "-2147483648", "-2147483649", "+0", "-0", "00000000000000000012"]
+
+    def expected(s):
+        if not re.fullmatch(r"[+-]?[0-9]+", s):
+            return None
+        n = int(s)
+        return n if -2**31 <= n < 2**31 else None
+
+    got = [r[0] for r in _one_col(spark, samples).select(strict_int("v")).collect()]
+    assert got == [expected(s) for s in samples]
+
+
+def test_hive_fields_match_a_plain_parser_on_random_lines(spark):
+    import random
+    import re
+
+    rnd = random.Random(13)
+    pieces = ["a", "\x01", "\\N", "5", "-", "\r", " ", "42", "\x01"]
+    samples = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6))) for _ in range(400)]
+
+    def expected(line):
+        fields = line.split("\x01")
+        name = None if fields[0] == "\\N" else fields[0]
+        raw = fields[1] if len(fields) > 1 and fields[1] != "\\N" else None
+        value = None
+        if raw is not None and re.fullmatch(r"[+-]?[0-9]+", raw) and -2**31 <= int(raw) < 2**31:
+            value = int(raw)
+        return (name, value)
+
+    fields = hive_fields("v")
+    got = [tuple(r) for r in _one_col(spark, samples).select(hive_text(fields, 0), hive_int(fields, 1)).collect()]
+    assert got == [expected(s) for s in samples]
