@@ -165,3 +165,43 @@ def test_hive_fields_match_a_plain_parser_on_random_lines(spark):
     fields = hive_fields("v")
     got = [tuple(r) for r in _one_col(spark, samples).select(hive_text(fields, 0), hive_int(fields, 1)).collect()]
     assert got == [expected(s) for s in samples]
+
+
+def test_json_fields_match_python_json_on_random_documents(spark):
+    import json
+    import random
+
+    rnd = random.Random(21)
+    values = ['"Ann"', '"O\'Neil"', '" padded "', "85", "-3", "79.5", "1e2", '"85"', "true", "null",
+              '{"x": 1}', "[1, 2]", "99999999999999999999", "3000000000", '""']
+
+    def document():
+        fields = []
+        for key in ("name", "score", "note"):
+            if rnd.random() < 0.8:
+                fields.append(f'"{key}": {rnd.choice(values)}')
+        rnd.shuffle(fields)
+        text = "{" + ", ".join(fields) + "}"
+        if rnd.random() < 0.1:
+            text = text[: rnd.randint(0, len(text) - 1)]
+        return text
+
+    docs = [document() for _ in range(300)] + ["", "[]", "5", '"text"']
+
+    def expected(text):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return (False, None, None)
+        if not isinstance(parsed, dict):
+            return (False, None, None)
+        name = parsed.get("name")
+        score = parsed.get("score")
+        name = name if isinstance(name, str) else None
+        ok_int = isinstance(score, int) and not isinstance(score, bool) and -2**63 <= score < 2**63
+        return (True, name, score if ok_int else None)
+
+    doc = parsed_json("v")
+    got = [tuple(r) for r in _one_col(spark, docs).select(
+        json_is_object(doc), json_field(doc, "name", "string"), json_field(doc, "score", "bigint")).collect()]
+    assert got == [expected(d) for d in docs]
