@@ -50,3 +50,14 @@ def test_top_scores_limit_each_class_before_the_shuffle(spark, tables_dir):
 def test_sliding_windows_count_panes_before_expanding(spark, tables_dir):
     plan = _plan(clicks.hot_products_per_window_from_tables(spark, tables_dir))
     assert "partial_count" in plan and "Expand" not in plan
+
+
+def test_batch_jobs_stay_on_the_jvm(spark, tables_dir):
+    from tallyflow.__main__ import jobs
+
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "PythonMapInArrow", "MapInArrow", "FlatMapGroupsInPandas")
+    for name, job in jobs().items():
+        if name.startswith("stream_") or name == "approx_top_terms":
+            continue
+        plan = _plan(job(spark, tables_dir))
+        assert not any(node in plan for node in python_nodes), name
