@@ -184,3 +184,11 @@ def test_click_fields_keep_underscores(spark):
     df = spark.createDataFrame([(1, None, "u1 usb_hub home_office")], "click_id long, received_at timestamp, line string")
     row = parse_click_lines(df).first()
     assert (row.user, row.product, row.category) == ("u1", "usb_hub", "home_office")
+
+
+def test_command_line_runs_a_job(spark, tables_dir, tmp_path, capsys):
+    from tallyflow.__main__ import main
+
+    out = str(tmp_path / "top")
+    assert main(["top_products_per_category", tables_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["category", "rank", "product", "click_count"]
