@@ -27,6 +27,7 @@ from tallyflow.operators.windows import (
     interval_counts,
     pane_counts,
     sliding_counts,
+    windows_from_panes,
 )
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.ads import click_user, filter_blocked_clicks
@@ -46,6 +47,7 @@ from tallyflow.streaming.runner import (
     batch_partitions,
     foreach_batch,
     read_batches,
+    read_or_empty,
     read_snapshot,
     replace_snapshot,
 )
@@ -281,18 +283,66 @@ def hot_products_watermarked(spark: SparkSession, source_folder: str, output: st
                              trigger: dict | None = None, wait: bool = True):
     """Hot products for an endless click stream with bounded state.
 
-    Windows are counted with a watermark ``watermark`` behind the latest arrival time: a window is
-    emitted once, when the watermark passes its end, and its state is then dropped; clicks older
-    than the watermark are discarded. Each emitted batch of closed windows is ranked and written to
-    ``output/batch_id=<n>``.
+    Clicks are counted per 10 s pane with a watermark ``watermark`` behind the latest arrival time:
+    a pane is emitted once, when the watermark passes its end, and its state is dropped; clicks
+    older than the watermark are discarded. Closed panes go to an hourly changelog next to
+    ``output``. A window is complete once the pane holding its last 10 s has closed, so each batch
+    ranks exactly the windows completed since the previous batch and writes them to
+    ``output/batch_id=<n>``; a retried batch rewrites the same rows.
     """
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
-    counts = product_window_counts(clicks, watermark=watermark)
-    query = foreach_batch(counts, batch_partitions(output, rank_products), checkpoint, "append",
+    parsed = complete_clicks(parse_click_lines(clicks)).withWatermark("received_at", watermark)
+    panes = parsed.groupBy(F.window("received_at", f"{PANE_SECONDS} seconds"), "category", "product") \
+        .agg(F.count(F.lit(1)).alias("_n")) \
+        .select(F.unix_micros(F.col("window.start")).alias("_slot"), "category", "product", "_n")
+    query = foreach_batch(panes, _closed_window_writer(spark, output), checkpoint, "append",
                           trigger=trigger, wait=wait)
     if not wait:
         return query
-    return read_batches(spark, output, HOT_PRODUCTS_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{output}/windows", HOT_PRODUCTS_SCHEMA).drop("batch_id")
+
+
+def _closed_window_writer(spark: SparkSession, output: str):
+    """Batch function for ``hot_products_watermarked``: append closed panes, then rank the windows
+    whose last pane closed in this batch."""
+    slide_us, length_us = PANE_SECONDS * 1_000_000, WINDOW_SECONDS * 1_000_000
+    hour_us = 3_600_000_000
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            progress = read_or_empty(spark, f"{output}/progress", "through bigint, batch_id bigint")
+            before = progress.where(F.col("batch_id") < batch_id).agg(F.max("through")).first()[0]
+            newest = batch.agg(F.max("_slot")).first()[0]
+            changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+                           .withColumn("pane_hour", F.floor(F.col("_slot") / hour_us).cast("bigint"))
+            changed.repartitionByRange("pane_hour").write.mode("append").partitionBy("pane_hour") \
+                .parquet(f"{output}/panes")
+            through = newest if before is None or (newest is not None and newest > before) else before
+            spark.createDataFrame([(through,)], "through bigint").write.mode("overwrite") \
+                .parquet(f"{output}/progress/batch_id={batch_id}")
+            if through is None or through == before:
+                return
+            # Windows [s, s + length) whose last pane (s + length - slide) closed in this batch.
+            high = through - (length_us - slide_us)
+            low = None if before is None else before - (length_us - slide_us)
+            first_pane = None if low is None else low + slide_us
+            stored = spark.read.parquet(f"{output}/panes")
+            if first_pane is not None:
+                stored = stored.where(F.col("pane_hour") >= first_pane // hour_us)
+            stored = stored.where(F.col("pane_hour") <= (high + length_us) // hour_us)
+            latest = stored.groupBy("_slot", "category", "product").agg(F.max_by("_n", "batch_id").alias("_n"))
+            windows = windows_from_panes(latest, ["category", "product"], "click_count", WINDOW_SECONDS,
+                                         PANE_SECONDS, ["category"])
+            start_us = F.unix_micros("window_start")
+            closed = windows.where(start_us <= high)
+            if low is not None:
+                closed = closed.where(start_us > low)
+            rank_products(closed).write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return process
 
 
 def stream_sliding_term_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
