@@ -295,14 +295,14 @@ def hot_products_watermarked(spark: SparkSession, source_folder: str, output: st
     panes = parsed.groupBy(F.window("received_at", f"{PANE_SECONDS} seconds"), "category", "product") \
         .agg(F.count(F.lit(1)).alias("_n")) \
         .select(F.unix_micros(F.col("window.start")).alias("_slot"), "category", "product", "_n")
-    query = foreach_batch(panes, _closed_window_writer(spark, output), checkpoint, "append",
+    query = foreach_batch(panes, closed_window_writer(spark, output), checkpoint, "append",
                           trigger=trigger, wait=wait)
     if not wait:
         return query
     return read_batches(spark, f"{output}/windows", HOT_PRODUCTS_SCHEMA).drop("batch_id")
 
 
-def _closed_window_writer(spark: SparkSession, output: str):
+def closed_window_writer(spark: SparkSession, output: str):
     """Batch function for ``hot_products_watermarked``: append closed panes, then rank the windows
     whose last pane closed in this batch."""
     slide_us, length_us = PANE_SECONDS * 1_000_000, WINDOW_SECONDS * 1_000_000

@@ -318,3 +318,22 @@ def test_compacted_totals_read_the_same(spark, tmp_path):
     land([("b", 1), ("c", 1)], 1_700_000_020)
     run()
     assert totals() == {"a": 2, "b": 2, "c": 1}
+
+
+def test_closed_window_writer_survives_retried_batches(spark, tmp_path):
+    write = streams.closed_window_writer(spark, str(tmp_path / "out"))
+    base = 1_772_445_600_000_000  # an hour boundary, in epoch microseconds
+    schema = "_slot long, category string, product string, _n long"
+    # Batch 0 closes panes up to base + 50 s; batch 1 closes panes up to base + 120 s.
+    batch0 = spark.createDataFrame([(base, "home", "lamp", 2), (base + 50_000_000, "home", "desk", 1)], schema)
+    batch1 = spark.createDataFrame([(base + 120_000_000, "home", "desk", 4)], schema)
+    for batch, batch_id in ((batch0, 0), (batch0, 0), (batch1, 1), (batch1, 1)):
+        write(batch, batch_id)
+    rows = spark.read.parquet(str(tmp_path / "out" / "windows")).collect()
+    keys = [(r.window_start, r.category, r["rank"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    first = sorted((r.product, r.click_count) for r in rows if r.window_start == dt.datetime(2026, 3, 2, 10, 0))
+    assert first == [("desk", 1), ("lamp", 2)]
+    # Windows with clicks and a closed last pane: starts base-50 s .. base + 50 s and base + 70 s
+    # (the window starting at base + 60 s holds no clicks).
+    assert len({r.window_start for r in rows}) == 12
