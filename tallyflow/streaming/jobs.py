@@ -285,10 +285,10 @@ def hot_products_watermarked(spark: SparkSession, source_folder: str, output: st
 
     Clicks are counted per 10 s pane with a watermark ``watermark`` behind the latest arrival time:
     a pane is emitted once, when the watermark passes its end, and its state is dropped; clicks
-    older than the watermark are discarded. Closed panes go to an hourly changelog next to
-    ``output``. A window is complete once the pane holding its last 10 s has closed, so each batch
-    ranks exactly the windows completed since the previous batch and writes them to
-    ``output/batch_id=<n>``; a retried batch rewrites the same rows.
+    older than the watermark are discarded. Closed panes go to an hourly changelog
+    (``output/panes``). A window is complete once the pane holding its last 10 s has closed, so each
+    batch ranks exactly the windows completed since the previous batch and writes them to
+    ``output/windows/batch_id=<n>``; a retried batch rewrites the same rows.
     """
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
     parsed = complete_clicks(parse_click_lines(clicks)).withWatermark("received_at", watermark)
