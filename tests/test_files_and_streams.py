@@ -337,3 +337,10 @@ def test_closed_window_writer_survives_retried_batches(spark, tmp_path):
     # Windows with clicks and a closed last pane: starts base-50 s .. base + 50 s and base + 70 s
     # (the window starting at base + 60 s holds no clicks).
     assert len({r.window_start for r in rows}) == 12
+
+
+def test_convert_format_keeps_a_column_that_is_always_null(spark, tmp_path):
+    src = str(tmp_path / "json")
+    spark.createDataFrame([(None, 1), (None, 2)], "name string, n int").write.json(src)
+    out = people.convert_format(spark, src, str(tmp_path / "pq"))
+    assert [r.name for r in out.collect()] == [None, None]
