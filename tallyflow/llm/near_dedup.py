@@ -34,8 +34,8 @@ from tallyflow.session import read_table
 PERMUTATIONS, BAND_VALUES = 126, 6
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Sketches keep one bit of each value. Sets with a similarity of 0.8 differ in 25 bits of 252 on
-#: average; in more than this many with a probability of about 1e-8.
-SKETCH_DIFFERENCE = 55
+#: average; in more than this many with a probability of about 2e-6, as rare as a missed bucket.
+SKETCH_DIFFERENCE = 49
 #: Documents of one side of a comparison that a task holds at once.
 BLOCK = 256
 
