@@ -59,3 +59,12 @@ def with_membership(rows: DataFrame, column: str, key_bits: DataFrame, words: in
     for place in _places(key):
         held = held & (F.col("_filter_bits").bitwiseAND(_one_bit(place)) != 0)
     return joined.withColumn(name, F.coalesce(held, F.lit(False))).drop("_filter_word", "_filter_bits")
+
+
+def matching(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those that may match a row of ``keys`` in the columns ``on`` and those that
+    surely don't, so that a join need only move the former. ``keys`` is a stored table."""
+    words = words_for(keys.count())
+    key_bits = key_filter(keys.select(F.xxhash64(*on).alias("key")), "key", words)
+    marked = with_membership(rows.withColumn("_key", F.xxhash64(*on)), "_key", key_bits, words, "_may_match").drop("_key")
+    return marked.where("_may_match").drop("_may_match"), marked.where("not _may_match").drop("_may_match")

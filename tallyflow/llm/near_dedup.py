@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.bloom import key_filter, with_membership, words_for
+from tallyflow.llm.bloom import key_filter, matching, with_membership, words_for
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.shingles import shingle_sets
 from tallyflow.llm.storage import stored
@@ -230,3 +230,15 @@ def _meetings_between_components(members: DataFrame, components: DataFrame) -> D
 def documents_by_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs, and which one of each stays."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that are near duplicates of a document with a smaller id. Only
+    rows that may go are moved. An id that is repeated stays if any of its rows is to stay."""
+    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, percent)
+    gone = stored(groups.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("gone"))
+                  .agg(F.bool_or("kept").alias("kept")).where("not kept").select("gone"), "near-copies")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("gone"))
+    near, others = matching(rows, gone, ["gone"])
+    return others.unionByName(near.join(gone, "gone", "left_anti")).select("row.*")

@@ -162,7 +162,8 @@ def documents_by_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
-def without_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text isn't toxic, with the columns they came with."""
-    model = fit(labelled_sample(docs, labels, F.lit(True)))
+def without_toxic_documents(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text isn't toxic, with the columns they came with. The classifier
+    learns from ``labels`` and the texts of ``labelled_docs``, by default those of ``docs``."""
+    model = fit(labelled_sample(docs if labelled_docs is None else labelled_docs, labels, F.lit(True)))
     return scored(docs, model).where(F.col("score") < THRESHOLD).select("row.*")
