@@ -40,24 +40,54 @@ _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 
 class WordTokenizer:
     """Token ids of many texts. Words between ASCII white space are encoded once and looked up after
-    that; the tokenizer drops white space and merges nothing across it."""
+    that; the tokenizer drops white space, merges nothing across it and has lower case only."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, list[int]] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words of letters in one go: each ends with its first token that ends a word. Where that
+        doesn't hold, and for all other words, encode them one by one."""
+        plain = [word for word in words if word.isalpha()]
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(plain) and (not len(ids) or ends[-1:] == len(ids)):
+            flat, start = ids.tolist(), 0
+            for word, end in zip(plain, ends.tolist(), strict=True):
+                self._known[word] = flat[start:end]
+                start = end
+        rest = [word for word in words if word not in self._known]
+        for word, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self._known[word] = found.ids
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of distinct words. Letters and the full stops and commas after them are separate tokens."""
+        known, parts = self._known, []
+        for word in words:
+            if word not in known:
+                stem = word.rstrip(".,")
+                if len(stem) < len(word) and stem.isalpha():
+                    parts.append((word, stem, word[len(stem):]))
+        new = {part for _, stem, tail in parts for part in (stem, tail)}
+        new.update(set(words).difference(word for word, _, _ in parts))
+        self._learn([word for word in new if word not in known])
+        for word, stem, tail in parts:
+            known[word] = known[stem] + known[tail]
+        return [known[word] for word in words]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts side by side, and the offsets of the texts among them."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, (x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        ids = [self._known[word] for word in distinct]
+        ids = self._word_ids(coded.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
         at = coded.indices.to_numpy()

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, so that temporary arrays stay small. A
 #: longer single text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: At most so many texts in a slice: their number within it fits into the top bits of a hash.
 SLICE_TEXTS = 1024
 
