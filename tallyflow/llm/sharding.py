@@ -112,7 +112,8 @@ def balanced_shards(docs: DataFrame, shards: int | None = None, target_bytes: in
     nodes = {0: shards}
     while any(count > 1 for count in nodes.values()):
         open_nodes = {node: count for node, count in nodes.items() if count > 1}
-        points = _split(points, open_nodes, shards, total / shards)
+        # Written at every level: the next one reads each row's node many times.
+        points = stored(_split(points, open_nodes, shards, total / shards), "points")
         for node, count in open_nodes.items():
             nodes[node], nodes[node + count // 2] = count // 2, count - count // 2
     placed = stored(points.select("id", "size", "text_crc32", "shard"), "shards")
