@@ -18,14 +18,24 @@ _ACCEPTED = {
 }
 
 
+# Stands behind a text to show that the text before it was parsed to its end.
+_END = "end of text"
+
+
 def _path(field: str) -> str:
     escaped = field.replace("'", "\\'")
     return f"$['{escaped}']"
 
 
 def parsed_json(text: Column | str) -> Column:
-    """The text parsed to a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """The text parsed to a variant, or null when it is not one complete JSON value.
+
+    The parser stops after the first value and ignores what follows. The text therefore is parsed as
+    the first element of an array whose second element must be found behind it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(elements, "$[1]", "string") == _END, F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def json_is_object(variant: Column) -> Column:

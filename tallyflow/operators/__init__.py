@@ -36,13 +36,12 @@ from tallyflow.operators.relational import (
     union_all,
     value_counts,
 )
-from tallyflow.operators.sizing import broadcast_if_small, row_count_at_most
 
 __all__ = [
-    "apply_schema", "broadcast_if_small", "cached", "count_by_key", "exclude_flagged", "explode_tokens",
+    "apply_schema", "cached", "count_by_key", "exclude_flagged", "explode_tokens",
     "join_tables", "parse_fields", "preview", "sql_over_views",
     "filter_at_least", "filter_in", "flagged_keys", "from_collection", "group_values",
     "inner_join", "key_by", "left_join", "lookup", "map_column", "mark_flagged", "number_rows",
-    "observed_total", "project", "release", "row_count_at_most", "semi_join", "sort_by_measure",
+    "observed_total", "project", "release", "semi_join", "sort_by_measure",
     "top_k", "top_n_per_group", "top_values_per_group", "total", "union_all", "value_counts",
 ]

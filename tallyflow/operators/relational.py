@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import field_at, split_tokens, to_int
-from tallyflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def from_collection(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -86,28 +85,23 @@ def flagged_keys(flags: DataFrame, key: str, flag: str) -> DataFrame:
     return flags.where(F.col(flag)).select(key).distinct()
 
 
-def exclude_flagged(df: DataFrame, df_key: Column, flags: DataFrame, key: str, flag: str,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def exclude_flagged(df: DataFrame, df_key: Column, flags: DataFrame, key: str, flag: str) -> DataFrame:
     """Drop rows whose key is listed with a true flag; rows without a key pass.
 
     An anti join against the distinct flagged keys, so repeated list entries can neither duplicate
-    nor resurrect a row. The list is broadcast when its checked size allows.
+    nor resurrect a row.
     """
-    listed = broadcast_if_small(flagged_keys(flags, key, flag).withColumnRenamed(key, "_flagged_key"),
-                                max_broadcast_rows)
+    listed = flagged_keys(flags, key, flag).withColumnRenamed(key, "_flagged_key")
     return df.join(listed, df_key == F.col("_flagged_key"), "left_anti")
 
 
 def mark_flagged(df: DataFrame, df_key: Column, flags: DataFrame, key: str, flag: str,
-                 flag_out: str = "blocked", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 flag_out: str = "blocked") -> DataFrame:
     """Add a boolean ``flag_out``: true when the row's key is listed with a true flag.
 
     A left join against the distinct flagged keys, so each input row comes out exactly once.
     """
-    listed = broadcast_if_small(
-        flagged_keys(flags, key, flag).select(F.col(key).alias("_flagged_key"),
-                                              F.lit(True).alias("_flagged")),
-        max_broadcast_rows)
+    listed = flagged_keys(flags, key, flag).select(F.col(key).alias("_flagged_key"), F.lit(True).alias("_flagged"))
     joined = df.join(listed, df_key == F.col("_flagged_key"), "left")
     return joined.withColumn(flag_out, F.coalesce(F.col("_flagged"), F.lit(False))) \
                  .drop("_flagged_key", "_flagged")

@@ -50,8 +50,7 @@ def _summarise(column: str, counters: int):
             held = held.add(fresh, fill_value=0).astype("int64")
             if len(held) > counters:
                 cut = held.nlargest(counters + 1).iloc[-1]
-                held = held - cut
-                held = held[held > 0]
+                held = (held - cut).clip(lower=0).nlargest(counters)
         yield pa.RecordBatch.from_arrays(
             [pa.array(held.index.tolist(), pa.string()), pa.array(held.to_numpy(), pa.int64())],
             names=["item", "count"])
@@ -86,8 +85,8 @@ def windowed_misra_gries_state(window_col: str, item: str, counters: int, window
             return held
         cut = held.groupby(window_col)["count"].transform(
             lambda c: c.nlargest(counters + 1).iloc[-1] if len(c) > counters else 0)
-        held = held.assign(count=held["count"] - cut)
-        return held[held["count"] > 0]
+        held = held.assign(count=(held["count"] - cut).clip(lower=0))
+        return held.sort_values("count", ascending=False, kind="stable").groupby(window_col).head(counters)
 
     def update(key, batches, state):
         shard = key[0]

@@ -27,16 +27,14 @@ def interval_counts(rows: DataFrame, ts: str, keys: list[str], seconds: int, ali
 
 
 def sliding_counts(rows: DataFrame, ts: str, keys: list[str], alias: str, length: str = WINDOW_LENGTH,
-                   slide: str = WINDOW_SLIDE, watermark: str | None = None,
-                   cluster: list[str] | None = None) -> DataFrame:
+                   slide: str = WINDOW_SLIDE, watermark: str | None = None) -> DataFrame:
     """``(window_start, window_end, *keys, alias)``: counts per sliding window; every row counts in
     each of the ``length / slide`` windows that contain its time. Windows are aligned to the epoch.
 
     Streams use Spark's window aggregation (``watermark`` bounds its state). Batch inputs whose
     length is a multiple of the slide are counted per slide-wide slot first - a partial aggregate
     that absorbs hot keys before any shuffle - and each slot count is then added to the windows
-    covering it, so rows are never expanded one by one. With ``cluster``, the second step is
-    partitioned by (window, *cluster), which lets a following per-window ranking reuse it.
+    covering it, so rows are never expanded one by one.
     """
     length_s, slide_s = _seconds(length), _seconds(slide)
     if rows.isStreaming or not length_s or not slide_s or length_s % slide_s:
@@ -45,7 +43,7 @@ def sliding_counts(rows: DataFrame, ts: str, keys: list[str], alias: str, length
         counted = rows.groupBy(F.window(ts, length, slide), *keys).agg(F.count(F.lit(1)).alias(alias))
         return counted.select(F.col("window.start").alias("window_start"),
                               F.col("window.end").alias("window_end"), *keys, alias)
-    return windows_from_panes(pane_counts(rows, ts, keys, slide_s), keys, alias, length_s, slide_s, cluster)
+    return windows_from_panes(pane_counts(rows, ts, keys, slide_s), keys, alias, length_s, slide_s)
 
 
 def pane_counts(rows: DataFrame, ts: str, keys: list[str], slide_seconds: int) -> DataFrame:
@@ -61,16 +59,13 @@ def pane_counts(rows: DataFrame, ts: str, keys: list[str], slide_seconds: int) -
         .groupBy("_slot", *keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def windows_from_panes(panes: DataFrame, keys: list[str], alias: str, length_seconds: int, slide_seconds: int,
-                       cluster: list[str] | None = None) -> DataFrame:
+def windows_from_panes(panes: DataFrame, keys: list[str], alias: str, length_seconds: int, slide_seconds: int) -> DataFrame:
     """Sliding-window counts from pane counts: each pane adds its count to the
     ``length / slide`` windows that cover it."""
     slide_us, length_us = slide_seconds * 1_000_000, length_seconds * 1_000_000
     per_window = panes.select(F.explode(F.sequence(F.lit(0), F.lit(length_seconds // slide_seconds - 1)))
                               .alias("_i"), "_slot", *keys, "_n") \
         .select((F.col("_slot") - F.col("_i") * slide_us).alias("_window"), *keys, "_n")
-    if cluster is not None:
-        per_window = per_window.repartition("_window", *cluster)
     counted = per_window.groupBy("_window", *keys).agg(F.sum("_n").alias(alias))
     return counted.select(F.timestamp_micros("_window").alias("window_start"),
                           F.timestamp_micros(F.col("_window") + length_us).alias("window_end"), *keys, alias)

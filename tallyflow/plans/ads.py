@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.functions import field_at, split_tokens
-from tallyflow.operators import broadcast_if_small, exclude_flagged, flagged_keys, from_collection
+from tallyflow.operators import exclude_flagged, flagged_keys, from_collection
 from tallyflow.plans import sql_fragments as q
 from tallyflow.session import read_table
 
@@ -45,10 +45,9 @@ def filter_by_literal_blocklist(clicks: DataFrame,
 def blocked_users_seen(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     """``(user)``: blocked users that appear in at least one click line.
 
-    The blocked users are a small, size-checked broadcast side: clicks are semi-joined against
-    them where they are read, and only the matching users are de-duplicated.
+    Clicks are semi-joined against the blocked users, and only the matching users are de-duplicated.
     """
-    blocked = broadcast_if_small(flagged_keys(blocklist, "user", "blocked"))
+    blocked = flagged_keys(blocklist, "user", "blocked")
     users = clicks.select(click_user().alias("user"))
     return users.join(blocked, "user", "left_semi").distinct()
 

@@ -69,7 +69,7 @@ def hot_products_per_window(parsed: DataFrame, k: int = 3, length: str = "60 sec
     same rows, since every row counts in each window that contains its arrival time.
     """
     counts = sliding_counts(complete_clicks(parsed), "received_at", ["category", "product"], "click_count",
-                            length, slide, cluster=["category"])
+                            length, slide)
     ranked = top_n_per_group(counts, ["window_start", "category"], "click_count", "product", k)
     return ranked.select("window_start", "window_end", "category", "rank", "product", "click_count")
 

@@ -35,7 +35,7 @@ def hot_terms_per_window(terms: DataFrame, k: int = 3, length: str = "60 seconds
     """``(window_start, window_end, rank, term, search_count)``: the top ``k`` terms in every sliding
     window over the whole log; the batch form of the hot-terms stream."""
     counts = sliding_counts(terms.where(F.col("term").isNotNull()), "received_at", ["term"], "search_count",
-                            length, slide, cluster=[])
+                            length, slide)
     ranked = top_n_per_group(counts, ["window_start"], "search_count", "term", k)
     return ranked.select("window_start", "window_end", "rank", "term", "search_count")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyflow.functions import field_at, split_tokens
-from tallyflow.operators import broadcast_if_small, flagged_keys, mark_flagged, top_n_per_group
+from tallyflow.operators import flagged_keys, mark_flagged, top_n_per_group
 from tallyflow.operators.sketches import windowed_misra_gries_state
 from tallyflow.operators.windows import (
     WINDOW_LENGTH,
@@ -99,8 +99,8 @@ def rank_terms(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def blocked_users(blocklist: DataFrame) -> DataFrame:
-    """Distinct users listed with ``blocked = true``, broadcast when the checked size allows."""
-    return broadcast_if_small(flagged_keys(blocklist, "user", "blocked"))
+    """Distinct users listed with ``blocked = true``."""
+    return flagged_keys(blocklist, "user", "blocked")
 
 
 # ----------------------------------------------------------------------------- runners
@@ -176,7 +176,7 @@ def stream_decoded_bodies_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def _interval_job(spark: SparkSession, rows: DataFrame, ts: str, keys: list[str], measure: str, seconds: int,
-                  job: str, schema: str, finish=None, cluster=None) -> DataFrame:
+                  job: str, schema: str, finish=None) -> DataFrame:
     """Counts per epoch-aligned ``seconds``-wide arrival interval, maintained incrementally: the
     state holds one count per (interval, key) and each batch rewrites only the hours it touched."""
     panes = pane_counts(rows, ts, keys, seconds)
@@ -187,7 +187,7 @@ def _interval_job(spark: SparkSession, rows: DataFrame, ts: str, keys: list[str]
 
     run = run_folder(spark, job)
     maintain_windows(spark, panes, keys, measure, f"{run}/out", f"{run}/panes", f"{run}/checkpoint",
-                     seconds, seconds, as_intervals, cluster, window_column="batch_start")
+                     seconds, seconds, as_intervals, window_column="batch_start")
     return read_windows(spark, f"{run}/out", schema)
 
 
@@ -217,7 +217,7 @@ def stream_batch_top_terms_from_tables(spark: SparkSession, tables_dir: str, sec
 
     return _interval_job(spark, terms, "received_at", ["term"], "search_count", seconds,
                          "stream-batch-top-terms", "batch_start timestamp, rank int, term string, search_count bigint",
-                         rank, cluster=[])
+                         rank)
 
 
 def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,10 +229,10 @@ def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir:
 
 
 def _maintained(spark: SparkSession, panes: DataFrame, keys: list[str], measure: str, job: str, schema: str,
-                finish=None, cluster=None) -> DataFrame:
+                finish=None) -> DataFrame:
     run = run_folder(spark, job)
     maintain_windows(spark, panes, keys, measure, f"{run}/out", f"{run}/panes", f"{run}/checkpoint",
-                     WINDOW_SECONDS, PANE_SECONDS, finish, cluster)
+                     WINDOW_SECONDS, PANE_SECONDS, finish)
     return read_windows(spark, f"{run}/out", schema)
 
 
@@ -258,7 +258,7 @@ def stream_hot_products_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     """
     panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
     return _maintained(spark, panes, ["category", "product"], "click_count", "stream-hot-products",
-                       HOT_PRODUCTS_SCHEMA, rank_products, cluster=["category"])
+                       HOT_PRODUCTS_SCHEMA, rank_products)
 
 
 HOT_PRODUCTS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, rank int, "
@@ -274,7 +274,7 @@ def hot_products_of_files(spark: SparkSession, source_folder: str, output: str,
     """
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
     maintain_windows(spark, product_panes(clicks), ["category", "product"], "click_count", output,
-                     f"{checkpoint}-panes", checkpoint, WINDOW_SECONDS, PANE_SECONDS, rank_products, ["category"])
+                     f"{checkpoint}-panes", checkpoint, WINDOW_SECONDS, PANE_SECONDS, rank_products)
     return read_windows(spark, output, HOT_PRODUCTS_SCHEMA)
 
 
@@ -316,7 +316,7 @@ def closed_window_writer(spark: SparkSession, output: str):
             newest = batch.agg(F.max("_slot")).first()[0]
             changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                            .withColumn("pane_hour", F.floor(F.col("_slot") / hour_us).cast("bigint"))
-            changed.repartitionByRange("pane_hour").write.mode("append").partitionBy("pane_hour") \
+            changed.repartitionByRange("pane_hour", F.xxhash64(*batch.columns)).write.mode("append").partitionBy("pane_hour") \
                 .parquet(f"{output}/panes")
             through = newest if before is None or (newest is not None and newest > before) else before
             spark.createDataFrame([(through,)], "through bigint").write.mode("overwrite") \
@@ -333,7 +333,7 @@ def closed_window_writer(spark: SparkSession, output: str):
             stored = stored.where(F.col("pane_hour") <= (high + length_us) // hour_us)
             latest = stored.groupBy("_slot", "category", "product").agg(F.max_by("_n", "batch_id").alias("_n"))
             windows = windows_from_panes(latest, ["category", "product"], "click_count", WINDOW_SECONDS,
-                                         PANE_SECONDS, ["category"])
+                                         PANE_SECONDS)
             start_us = F.unix_micros("window_start")
             closed = windows.where(start_us <= high)
             if low is not None:
@@ -357,7 +357,7 @@ def stream_hot_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     panes = term_panes(table_stream(spark, tables_dir, "search_log"))
     return _maintained(spark, panes, ["term"], "search_count", "stream-hot-terms",
                        "window_start timestamp, window_end timestamp, rank int, term string, search_count bigint",
-                       rank_terms, cluster=[])
+                       rank_terms)
 
 
 # ----------------------------------------------------------------------------- text-file streams
@@ -539,33 +539,3 @@ def approx_hot_products(spark: SparkSession, source_folder: str, output: str, ch
         return query
     return read_batches(spark, output, "window_start timestamp, window_end timestamp, rank int, "
                                        "product string, click_estimate bigint").drop("batch_id")
-
-
-# ----------------------------------------------------------------------------- generic stream operators
-
-stream_transform_batches = foreach_batch
-stream_sliding_counts = sliding_counts
-stream_write_jdbc = jdbc_snapshot_writer
-
-
-def stream_word_count(lines: DataFrame, column: str = "value", ts: str = "ts", seconds: int = 1) -> DataFrame:
-    """Word counts per ``seconds``-wide arrival interval of a stream of timed lines."""
-    return interval_counts(timed_words(lines, column, ts), "ts", ["word"], seconds)
-
-
-def stream_batch_counts(path: str, keys: list[str], alias: str = "count"):
-    """Batch function counting rows per key within each micro-batch only (no state across batches),
-    writing each batch's counts under ``path/batch_id=<n>``."""
-    return batch_partitions(path, lambda batch: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias)))
-
-
-def stream_running_counts(stream: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:
-    """Counts per key since the start of the stream, kept in checkpointed state (run it in
-    ``complete`` mode to emit every key after every batch, ``update`` for changed keys only)."""
-    return stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
-
-
-def stream_static_join(stream: DataFrame, table: DataFrame, on, how: str = "left",
-                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Join each micro-batch to a fixed table; the table is broadcast when its checked size allows."""
-    return stream.join(broadcast_if_small(table, max_broadcast_rows), on, how)

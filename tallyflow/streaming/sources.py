@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import decode_body
+from tallyflow.session import table_path
 from tallyflow.sources.files import relative_file_name
 
+#: Spark skips files that are much older than the newest one it has seen, by default 7 days. Copies and
+#: backfills keep old times, so no file is ever too old here.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table as they land in ``folder``.
 
-    With ``name``, only the file ``<name>.parquet`` of the folder is read (a folder of several
-    tables); without it, every Parquet file is. The schema is taken from the files present.
+    With ``name``, only the table ``<name>.parquet`` of the folder is read, be it one file or a folder
+    of part files; without it, every Parquet file is. The schema is taken from the files present.
     """
-    batch_reader = spark.read
-    stream_reader = spark.readStream
-    path = folder
+    present = path = folder
     if name is not None:
-        batch_reader = batch_reader.option("pathGlobFilter", f"{name}.parquet")
-        stream_reader = stream_reader.option("pathGlobFilter", f"{name}.parquet")
-    schema = batch_reader.parquet(path).schema
-    stream_reader = stream_reader.schema(schema)
+        present = table_path(folder, name)
+        # A stream takes a single file by a pattern only, so the first letter becomes one.
+        path = table_path(folder, f"[{name[0]}]{name[1:]}")
+    stream_reader = spark.readStream.schema(spark.read.parquet(present).schema).options(**_ANY_AGE)
     if max_files_per_trigger:
         stream_reader = stream_reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return stream_reader.parquet(path)
@@ -35,7 +38,7 @@ def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     Files already present are read too, oldest first; with ``max_files_per_trigger=1`` every file
     is its own micro-batch. Only ``\\n`` ends a line; ``file_name`` is relative to ``folder``.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").options(**_ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder).select(relative_file_name(folder).alias("file_name"), "value")
@@ -58,7 +61,7 @@ def stream_lines(spark: SparkSession, source_format: str, options: dict | None =
     ``arrival`` names the source's arrival-time column; without one, rows are stamped with the time
     they are processed.
     """
-    source = spark.readStream.format(source_format).options(**(options or {})).load()
+    source = spark.readStream.format(source_format).options(**_ANY_AGE | (options or {})).load()
     ts = F.col(arrival) if arrival else F.current_timestamp()
     return source.select(F.col(value).cast("string").alias("value"), ts.alias("ts"))
 

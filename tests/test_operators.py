@@ -10,7 +10,6 @@ from tallyflow.operators import (
     top_n_per_group, top_values_per_group, total, union_all,
 )
 from tallyflow.operators.sketches import approx_distinct, heavy_hitters
-from tallyflow.operators.sizing import broadcast_if_small, row_count_at_most
 
 
 def test_top_values_keep_ties_and_pad(spark):
@@ -105,13 +104,11 @@ def test_approx_distinct_close(spark):
     assert abs(got["a"] - 900) <= 90 and got["b"] == 2
 
 
-def test_broadcast_only_after_size_check(spark):
-    small = spark.range(10)
-    assert row_count_at_most(small, 10) and not row_count_at_most(small, 9)
-    big = spark.range(100)
-    plan_big = spark.range(1000).join(broadcast_if_small(big, 50), "id")._jdf.queryExecution().analyzed().toString()
-    plan_small = spark.range(1000).join(broadcast_if_small(small, 50), "id")._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+def test_heavy_hitters_of_equally_frequent_items(spark):
+    df = spark.createDataFrame([(f"t{k % 300}",) for k in range(3000)], "term string").coalesce(1)
+    got = {r.item: r["count"] for r in heavy_hitters(df, "term", 200).collect()}
+    assert len(got) == 200
+    assert all(10 - 3000 / 201 <= n <= 10 for n in got.values())
 
 
 def test_parse_fields_policies(spark):
