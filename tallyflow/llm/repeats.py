@@ -138,10 +138,14 @@ def _repeated_spans(texts: DataFrame) -> DataFrame:
     several = stored(owners.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket"), "several")
     unsettled = stored(matching(owners, several, ["bucket"])[0].join(several, "bucket"), "unsettled")
     edges = matching(runs, unsettled, ["bucket", "name"])[0].join(unsettled, ["bucket", "name"]).where("id = owner")
+    edges = stored(edges.select("id", "key", "start", "content"), "edges")
     places = edges.select("id", "key", "start", "content", F.explode(
         F.sequence(F.lit(0), F.length("content") - PASSAGE)).alias("at"))
-    passages = stored(places.select("id", "key", (F.col("start") + F.col("at")).alias("start"),
-                                    F.xxhash64(F.substring("content", F.col("at") + 1, F.lit(PASSAGE))).alias("passage")), "passages")
+    places = places.select("id", "key", (F.col("start") + F.col("at")).alias("start"),
+                           F.xxhash64(F.substring("content", F.col("at") + 1, F.lit(PASSAGE))).alias("passage"))
+    repeated = stored(places.groupBy("passage").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("passage"),
+                      "repeated")
+    passages = stored(matching(places, repeated, ["passage"])[0], "passages")
     firsts = stored(passages.groupBy("passage").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
                     .where("owner < last").select("passage", "owner"), "firsts")
     single = matching(passages, firsts, ["passage"])[0].join(firsts, "passage").where("id > owner").select(
