@@ -31,10 +31,22 @@ LEAST_CHARACTERS = 24
 BLOCK = 256
 
 
+def _common_start(a: str, b: str) -> int:
+    """How many characters two texts have in common at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``.
 
-    One integer holds a column of the distance table, cut to the band that such a distance can reach: a bit
+    Common ends need no table. For what is between them, one integer holds a column of the distance table, cut to the band that such a distance can reach: a bit
     for each row says whether the distance grows, another whether it falls from the row above.
     """
     if len(a) < len(b):
@@ -42,6 +54,10 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     distance = len(a) - len(b)
     if distance > edits:
         return False
+    start = _common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _common_start(a[::-1], b[::-1])
+    a, b = a[:len(a) - end], b[:len(b) - end]
     width = 2 * edits + 1
     band = (1 << width) - 1
     last = 1 << (distance + edits)
