@@ -1,9 +1,9 @@
-"""Remove lines that nearly repeat a line of an earlier document.
+"""Remove lines that repeat or nearly repeat a line of an earlier document.
 
 Two lines are linked when at most two single-character edits turn one into the other, and all that links
 reach is one group. The first line of a group stays: the one in the document with the smallest id, then
-the one higher up. Lines under 24 characters (headings, brackets, blank lines) always stay, since two edits
-could make any of them another.
+the one higher up. Lines under 24 characters (headings, brackets) are grouped with equal lines only, since
+two edits could make any of them another. Blank lines always stay.
 
 Links are found by a join on parts of lines. A line is split into three segments, one more than edits are
 allowed, so that two linked lines have one segment in common. Each line is looked up by its own segments
@@ -128,7 +128,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = EDITS,
                            least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """The rows of ``docs`` without repeated lines in their texts, as the struct ``row``, and ``n_removed``,
-    the number of lines that went.
+    the number of lines that went. Lines under ``least_characters`` go only if they equal an earlier line.
 
     Null texts stay null, and a text of which no line is left becomes empty. Rows without an id come last.
     Rows that are equal in id and text count as one document and get the same result. Lines are told apart
@@ -137,8 +137,9 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     identity = F.xxhash64(F.col(id_column), F.col(text_column))
     parts = docs.select(F.col(id_column).alias("id"), identity.alias("doc"),
                         F.posexplode(F.split(F.col(text_column), "\n")).alias("at", "line"))
-    parts = parts.where(F.length("line") >= least_characters).withColumn("line_id", F.xxhash64("line"))
-    similar = stored(similar_lines(parts.select("line_id", "line"), edits), "similar")
+    parts = parts.where(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("line_id", F.xxhash64("line"))
+    long = parts.where(F.length("line") >= least_characters)
+    similar = stored(similar_lines(long.select("line_id", "line"), edits), "similar")
     order = F.struct(F.col("id").isNull().alias("last"), "id", "doc", "at")
     places = stored(parts.select("line_id", order.alias("place")).join(similar, "line_id", "left")
                     .select(F.coalesce("component", "line_id").alias("team"), "place"), "places")

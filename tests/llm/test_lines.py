@@ -35,10 +35,10 @@ def test_banded_distance_is_the_edit_distance():
 
 def _expected(rows):
     places = [(doc_id is None, doc_id or 0, at, line) for doc_id, text in rows if text is not None
-              for at, line in enumerate(text.split("\n")) if len(line) >= lines.LEAST_CHARACTERS]
+              for at, line in enumerate(text.split("\n")) if line.strip()]
     team = {line: line for *_, line in places}
     for a, b in combinations(team, 2):
-        if team[a] != team[b] and abs(len(a) - len(b)) <= 2 and _distance(a, b) <= 2:
+        if min(len(a), len(b)) >= lines.LEAST_CHARACTERS and team[a] != team[b] and abs(len(a) - len(b)) <= 2 and _distance(a, b) <= 2:
             old, new = team[a], team[b]
             team = {line: new if other == old else other for line, other in team.items()}
     first = {}
@@ -63,5 +63,12 @@ def test_same_lines_go_as_by_comparing_all(spark, monkeypatch):
     assert any(r.n_removed for r in found)
 
 
+def test_short_lines_go_only_if_they_are_equal(spark):
+    rows = [(1, "Contents\n\nOne"), (2, "Contents\n\nTwo\n \t"), (3, "Content\n\nOne\n \t")]
+    found = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.row.doc_id: (r.row.text, r.n_removed) for r in found} == {
+        1: ("Contents\n\nOne", 0), 2: ("\nTwo\n \t", 1), 3: ("Content\n\n \t", 1)}
+
+
 def test_empty_table(spark):
     assert lines.without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
