@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from itertools import combinations
 
@@ -55,6 +56,22 @@ def test_changed_numbers_and_names_still_match_a_benchmark_question(spark):
     assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()] == [(1, 7)]
 
 
+def test_names_at_sentence_starts_case_and_line_breaks_do_not_hide_a_question(spark):
+    # Made-up questions for this test.
+    item = ("Anna picks 14 pears in the garden behind the house. Bruno carries twice as many to the market before noon. "
+            "Clara eats 3 of them on the way home. How many pears are left for the cake?")
+    renamed = item.replace("Anna", "Doris").replace("Bruno", "Emil").replace("Clara", "Frida")
+    names = "Yesterday Anna met Bruno and Clara near Dover, and then Anna gave Clara the 3 old maps that Bruno drew in Essex"
+    twice = "Anna has 5 red hats in a box. Anna has 7 blue hats on a shelf. How many hats are there?"
+    benchmark = spark.createDataFrame([(1, item), (2, names), (3, twice)], "item_id bigint, text string")
+    texts = {1: renamed, 2: item.lower(), 3: item.upper(), 4: textwrap.fill(renamed, 40), 5: names.lower(),
+             6: textwrap.fill(names, 20).replace("\n", " \n  "), 7: twice.replace("Anna", "Doris"),
+             8: twice.replace("Anna", "Doris", 1).replace("Anna", "Emil"), 9: item.replace("How many", "So how many")}
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect())
+    assert found == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2), (7, 3), (9, 1)]
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     rng = random.Random(2)
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
