@@ -106,6 +106,27 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "Released under CC0 1.0 Universal, with no rights reserved.",
     ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "This article is available under the Creative Commons Attribution-NoDerivatives License.",
+    ),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+        "This project is licensed under the terms of the ISC license.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "all rights reserved": (
+        "All rights reserved.",
+        "No part of this publication may be reproduced without the prior written permission of the publisher.",
+        "Copyright by the authors. All rights reserved.",
+    ),
 }
 #: Sentences that speak of licences and grant none.
 NO_NOTICES = (

@@ -38,10 +38,17 @@ def test_known_wordings_get_their_family(spark, model):
     assert right >= 0.9 * len(texts)
 
 
+def test_reserved_rights_and_less_common_licences(spark, model):
+    texts = {"all rights reserved": "All rights reserved.", "EPL": "Licensed under the Eclipse Public License.",
+             "ISC": "Released under the ISC License.", "CC-BY-ND": "Licensed under CC BY-ND 4.0."}
+    found = license_notices(_docs(spark, list(enumerate(texts.values()))), model).where("confirmed").collect()
+    assert {r.doc_id: r.family for r in found} == dict(enumerate(texts))
+
+
 def test_planted_notices_are_found_and_nothing_else(spark, model, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = {r.doc_id for r in license_notices(docs, model).where("confirmed").select("doc_id").collect()}
-    assert found == {r.doc_id for r in docs.where("text ilike '%licensed under%' or text ilike '%MIT License%'").collect()}
+    assert found == {r.doc_id for r in docs.where("text ilike '%licensed under%' or text ilike '%MIT License%' or text ilike '%all rights reserved%'").collect()}
 
 
 def test_empty_table(spark):
