@@ -30,7 +30,7 @@ LONGEST_PHRASE = 5
 TURN_WORDS = 50_000
 #: Phrases that a task may hold to see what can be extended. With more of them, all are extended.
 MOST_PREFIXES = 2_000_000
-_SLICE_BYTES = 12_000_000
+_SLICE_BYTES = 3_000_000
 
 _PHRASES = "lang string, phrase string, count bigint"
 
