@@ -65,14 +65,19 @@ class _Words:
         _, ends, known = coded.dictionary.buffers()
         ends = np.frombuffer(ends, np.int32)[:len(coded.dictionary) + 1]
         known = np.frombuffer(known, np.uint8) if known is not None else np.zeros(0, np.uint8)
-        hashes = mixed(RollingHash(known).between(ends[:-1], ends[1:]))
-        self.hashes = hashes[coded.indices.to_numpy()]
+        self._known = mixed(RollingHash(known).between(ends[:-1], ends[1:]))
+        self._codes = coded.indices.to_numpy()
+        self.hashes = self._known[self._codes]
         pieces = np.cumsum(_ENDS_PIECE[data])[starts] if len(starts) else starts
         last = np.ones(len(starts), bool)
         last[:-1] = (pieces[1:] != pieces[:-1]) | (self.text[1:] != self.text[:-1])
         ends = np.flatnonzero(last)
         self.following = ends[np.searchsorted(ends, np.arange(len(starts)))] - np.arange(len(starts))
 
+    def among(self, words: np.ndarray) -> np.ndarray:
+        """Which words have their hash in the sorted array ``words``."""
+        return _among(self._known, words)[self._codes]
+
     def phrase_hashes(self, places: np.ndarray, size: int) -> np.ndarray:
         hashes = self.hashes[places]
         for k in range(1, size):
@@ -97,7 +102,8 @@ def _phrases(size: int, words: np.ndarray | None, shorter: np.ndarray | None):
                 found = _Words(texts)
                 at = np.flatnonzero(found.following >= size - 1)
                 if words is not None:
-                    begins, ends = _among(found.hashes, words)[at], _among(found.hashes, words)[at + size - 1]
+                    taken = found.among(words)
+                    begins, ends = taken[at], taken[at + size - 1]
                     chosen = begins | ends
                     at, begins, ends = at[chosen], begins[chosen], ends[chosen]
                 if shorter is not None:
