@@ -2,8 +2,9 @@
 
 import pytest
 
-from tallyflow.plans import ads, clicks, people, scores, search, students, words
+from tallyflow.plans import ads, blocklist, click_store, clicks, people, related, scores, search, students, visits, words
 from tallyflow.streaming import jobs as streams
+from tallyflow.streaming import renewed_blocklist
 
 from tests.compare import assert_same_rows
 
@@ -26,6 +27,10 @@ CASES = [
     (clicks.top_products_per_category_from_tables, clicks.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (clicks.hot_products_per_day_from_tables, clicks.HOT_PRODUCTS_PER_DAY_SQL),
     (clicks.hot_products_per_window_from_tables, clicks.HOT_PRODUCTS_PER_WINDOW_SQL),
+    (click_store.daily_click_store_from_tables, click_store.DAILY_CLICK_STORE_SQL),
+    (blocklist.renew_blocklist_from_tables, blocklist.RENEW_BLOCKLIST_SQL),
+    (visits.user_visits_from_tables, visits.USER_VISITS_SQL),
+    (related.related_terms_from_tables, related.RELATED_TERMS_SQL),
     (search.search_terms_from_tables, search.SEARCH_TERMS_SQL),
     (search.hot_terms_per_hour_from_tables, search.HOT_TERMS_PER_HOUR_SQL),
     (search.hot_terms_per_window_from_tables, search.HOT_TERMS_PER_WINDOW_SQL),
@@ -43,6 +48,7 @@ CASES = [
     (people.lookup_person_from_tables, people.LOOKUP_PERSON_SQL),
     (people.union_names_and_ids_from_tables, people.UNION_NAMES_AND_IDS_SQL),
     (streams.stream_blocklist_filter_from_tables, streams.STREAM_BLOCKLIST_FILTER_SQL),
+    (renewed_blocklist.stream_renewed_blocklist_filter_from_tables, renewed_blocklist.STREAM_RENEWED_BLOCKLIST_FILTER_SQL),
     (streams.stream_flag_ad_clicks_from_tables, streams.STREAM_FLAG_AD_CLICKS_SQL),
     (streams.stream_blocked_click_audit_from_tables, streams.STREAM_BLOCKED_CLICK_AUDIT_SQL),
     (streams.stream_valid_clicks_per_user_from_tables, streams.STREAM_VALID_CLICKS_PER_USER_SQL),
