@@ -5,10 +5,9 @@ that starts it on a source, writes to a sink in a fresh folder under the shared
 the ``availableNow`` run to finish and returns the sink's contents as a batch DataFrame.
 
 Windows are ``[start, start + length)`` aligned to the epoch on the row's arrival time
-(``received_at``). Jobs that must count rows however late they arrive keep one count per pane
-(10 s, or the interval itself for arrival intervals) for every pane ever seen, emit only the panes
-that changed, and rebuild just the window hours those panes touch (``tallyflow.streaming.
-incremental``). Where bounded state matters more than late rows, the watermarked and approximate
+(``received_at``). Jobs that must count rows however late they arrive write one count per pane (10 s, or
+the interval itself for arrival intervals) and micro-batch to a log on disk and rebuild just the window
+hours that a batch touches (``tallyflow.streaming.panes``). Where bounded state matters more than late rows, the watermarked and approximate
 hot-products jobs close windows behind a watermark and drop their state.
 """
 
@@ -24,8 +23,6 @@ from tallyflow.operators.sketches import windowed_misra_gries_state
 from tallyflow.operators.windows import (
     WINDOW_LENGTH,
     WINDOW_SLIDE,
-    interval_counts,
-    pane_counts,
     sliding_counts,
     windows_from_panes,
 )
@@ -41,7 +38,8 @@ from tallyflow.plans.clicks import (
 from tallyflow.plans.search import HOT_TERMS_PER_WINDOW_SQL, SLIDING_TERM_COUNTS_SQL, search_terms
 from tallyflow.session import read_table, run_folder
 from tallyflow.sources.jdbc import execute_update, read_jdbc, write_jdbc
-from tallyflow.streaming.incremental import maintain_totals, maintain_windows, read_totals, read_windows
+from tallyflow.streaming.incremental import maintain_totals, read_totals
+from tallyflow.streaming.panes import maintain_windows, read_windows
 from tallyflow.streaming.runner import (
     append_files,
     batch_partitions,
@@ -75,16 +73,14 @@ PANE_SECONDS = 10
 WINDOW_SECONDS = 60
 
 
-def product_panes(clicks: DataFrame, slide_seconds: int = PANE_SECONDS) -> DataFrame:
-    """Streaming state of the hot-products jobs: clicks per (pane, category, product)."""
-    return pane_counts(complete_clicks(parse_click_lines(clicks)), "received_at", ["category", "product"],
-                       slide_seconds)
+def counted_clicks(clicks: DataFrame) -> DataFrame:
+    """The clicks of a stream that hot-products jobs count: parsed, and with a category."""
+    return complete_clicks(parse_click_lines(clicks))
 
 
-def term_panes(searches: DataFrame, slide_seconds: int = PANE_SECONDS) -> DataFrame:
-    """Streaming state of the hot-terms jobs: searches per (pane, term)."""
-    terms = search_terms(searches).where(F.col("term").isNotNull())
-    return pane_counts(terms, "received_at", ["term"], slide_seconds)
+def counted_searches(searches: DataFrame) -> DataFrame:
+    """The searches of a stream that hot-terms jobs count: those with a term."""
+    return search_terms(searches).where(F.col("term").isNotNull())
 
 
 def rank_products(counts: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -175,22 +171,33 @@ def stream_decoded_bodies_from_tables(spark: SparkSession, tables_dir: str) -> D
     return _appended(spark, decoded_bodies(events), "stream-decoded-bodies")
 
 
-def _interval_job(spark: SparkSession, rows: DataFrame, ts: str, keys: list[str], measure: str, seconds: int,
-                  job: str, schema: str, finish=None) -> DataFrame:
-    """Counts per epoch-aligned ``seconds``-wide arrival interval, maintained incrementally: the
-    state holds one count per (interval, key) and each batch rewrites only the hours it touched."""
-    panes = pane_counts(rows, ts, keys, seconds)
-
+def interval_counts_stream(rows: DataFrame, ts: str, keys: list[str], measure: str, seconds: int, output: str,
+                           checkpoint: str, finish=None, trigger: dict | None = None, wait: bool = True):
+    """Keep counts per epoch-aligned ``seconds``-wide arrival interval of any stream in ``output``; each batch
+    rewrites only the hours it touched."""
     def as_intervals(windows: DataFrame) -> DataFrame:
         out = windows.withColumnRenamed("window_start", "batch_start").drop("window_end")
         return finish(out) if finish else out
 
+    return maintain_windows(rows, ts, keys, measure, output, checkpoint, seconds, seconds, as_intervals,
+                            trigger, wait, window_column="batch_start")
+
+
+def _interval_job(spark: SparkSession, rows: DataFrame, ts: str, keys: list[str], measure: str, seconds: int,
+                  job: str, schema: str, finish=None) -> DataFrame:
     run = run_folder(spark, job)
-    maintain_windows(spark, panes, keys, measure, f"{run}/out", f"{run}/panes", f"{run}/checkpoint",
-                     seconds, seconds, as_intervals, window_column="batch_start")
+    interval_counts_stream(rows, ts, keys, measure, seconds, f"{run}/out", f"{run}/checkpoint", finish)
     return read_windows(spark, f"{run}/out", schema)
 
 
+def interval_word_count(lines: DataFrame, output: str, checkpoint: str, seconds: int = 1,
+                        trigger: dict | None = None, wait: bool = True):
+    """Keep word counts per arrival interval of any stream of timed lines ``(value, ts)`` in ``output``, for
+    example those of ``stream_lines`` from a socket."""
+    return interval_counts_stream(timed_words(lines, "value", "ts"), "ts", ["word"], "count", seconds, output,
+                                  checkpoint, trigger=trigger, wait=wait)
+
+
 def stream_event_word_count_from_tables(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
     """Word counts per ``seconds``-wide arrival interval of decoded event bodies."""
     lines = decoded_bodies(table_stream(spark, tables_dir, "event_bodies"))
@@ -228,39 +235,59 @@ def stream_running_category_clicks_from_tables(spark: SparkSession, tables_dir:
                            "category string, clicks bigint")
 
 
-def _maintained(spark: SparkSession, panes: DataFrame, keys: list[str], measure: str, job: str, schema: str,
-                finish=None) -> DataFrame:
+def _maintained(spark: SparkSession, rows: DataFrame, keys: list[str], measure: str, job: str, schema: str) -> DataFrame:
     run = run_folder(spark, job)
-    maintain_windows(spark, panes, keys, measure, f"{run}/out", f"{run}/panes", f"{run}/checkpoint",
-                     WINDOW_SECONDS, PANE_SECONDS, finish)
+    maintain_windows(rows, "received_at", keys, measure, f"{run}/out", f"{run}/checkpoint", WINDOW_SECONDS, PANE_SECONDS)
     return read_windows(spark, f"{run}/out", schema)
 
 
+def hot_products(clicks: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, wait: bool = True):
+    """Keep the top 3 products per category in every 60 s window sliding by 10 s in ``output``.
+
+    ``clicks`` (click_id, received_at, line) may come from any streaming source. With a ``trigger`` such as
+    ``{"processingTime": "10 seconds"}`` and ``wait=False`` the job runs until the returned query is stopped;
+    :func:`hot_products_so_far` reads the result meanwhile. A restart on the same ``checkpoint`` goes on.
+    """
+    return maintain_windows(counted_clicks(clicks), "received_at", ["category", "product"], "click_count", output,
+                            checkpoint, WINDOW_SECONDS, PANE_SECONDS, rank_products, trigger, wait)
+
+
+def hot_products_so_far(spark: SparkSession, output: str) -> DataFrame:
+    """The ranking that :func:`hot_products` keeps in ``output``."""
+    return read_windows(spark, output, HOT_PRODUCTS_SCHEMA)
+
+
+def hot_terms(searches: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, wait: bool = True):
+    """Keep the top 3 search terms in every 60 s window sliding by 10 s in ``output``; ``searches`` (search_id,
+    received_at, line), ``trigger`` and ``wait`` are as in :func:`hot_products`."""
+    return maintain_windows(counted_searches(searches), "received_at", ["term"], "search_count", output, checkpoint,
+                            WINDOW_SECONDS, PANE_SECONDS, rank_terms, trigger, wait)
+
+
+def hot_terms_so_far(spark: SparkSession, output: str) -> DataFrame:
+    """The ranking that :func:`hot_terms` keeps in ``output``."""
+    return read_windows(spark, output, HOT_TERMS_SCHEMA)
+
+
 SLIDING_PRODUCT_COUNTS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, "
                                  "product string, click_count bigint")
 
 
 def stream_sliding_product_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks per category and product in every 60 s window sliding by 10 s.
-
-    The state holds one count per 10 s pane; each batch rebuilds only the window hours it touched.
-    """
-    panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
-    return _maintained(spark, panes, ["category", "product"], "click_count", "stream-sliding-product-counts",
+    """Clicks per category and product in every 60 s window sliding by 10 s."""
+    rows = counted_clicks(table_stream(spark, tables_dir, "product_clicks"))
+    return _maintained(spark, rows, ["category", "product"], "click_count", "stream-sliding-product-counts",
                        SLIDING_PRODUCT_COUNTS_SCHEMA)
 
 
 def stream_hot_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top 3 products per category in every 60 s window sliding by 10 s.
-
-    The state holds clicks per (10 s pane, category, product); every batch adds the changed panes
-    into their windows, ranks each touched window and category, and replaces those hours only.
-    """
-    panes = product_panes(table_stream(spark, tables_dir, "product_clicks"))
-    return _maintained(spark, panes, ["category", "product"], "click_count", "stream-hot-products",
-                       HOT_PRODUCTS_SCHEMA, rank_products)
+    """The top 3 products per category in every 60 s window sliding by 10 s."""
+    run = run_folder(spark, "stream-hot-products")
+    hot_products(table_stream(spark, tables_dir, "product_clicks"), f"{run}/out", f"{run}/checkpoint")
+    return hot_products_so_far(spark, f"{run}/out")
 
 
+HOT_TERMS_SCHEMA = "window_start timestamp, window_end timestamp, rank int, term string, search_count bigint"
 HOT_PRODUCTS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, rank int, "
                        "product string, click_count bigint")
 
@@ -269,13 +296,12 @@ def hot_products_of_files(spark: SparkSession, source_folder: str, output: str,
                           max_files_per_trigger: int = 10) -> DataFrame:
     """Hot products over the product-click Parquet files present in ``source_folder``, then stop.
 
-    Window counts live in the checkpoint: a restart on the same ``checkpoint`` after more files land
+    Window counts live beside the checkpoint's own files: a restart on the same ``checkpoint`` after more files land
     continues the counts, and ``output`` always holds the ranking over everything seen so far.
     """
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
-    maintain_windows(spark, product_panes(clicks), ["category", "product"], "click_count", output,
-                     f"{checkpoint}-panes", checkpoint, WINDOW_SECONDS, PANE_SECONDS, rank_products)
-    return read_windows(spark, output, HOT_PRODUCTS_SCHEMA)
+    hot_products(clicks, output, checkpoint)
+    return hot_products_so_far(spark, output)
 
 
 def hot_products_watermarked(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
@@ -347,17 +373,16 @@ def closed_window_writer(spark: SparkSession, output: str):
 
 def stream_sliding_term_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches per term in every 60 s window sliding by 10 s, with no top-k cut."""
-    panes = term_panes(table_stream(spark, tables_dir, "search_log"))
-    return _maintained(spark, panes, ["term"], "search_count", "stream-sliding-term-counts",
+    rows = counted_searches(table_stream(spark, tables_dir, "search_log"))
+    return _maintained(spark, rows, ["term"], "search_count", "stream-sliding-term-counts",
                        "window_start timestamp, window_end timestamp, term string, search_count bigint")
 
 
 def stream_hot_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top 3 search terms in every 60 s window sliding by 10 s (state: searches per 10 s pane)."""
-    panes = term_panes(table_stream(spark, tables_dir, "search_log"))
-    return _maintained(spark, panes, ["term"], "search_count", "stream-hot-terms",
-                       "window_start timestamp, window_end timestamp, rank int, term string, search_count bigint",
-                       rank_terms)
+    """The top 3 search terms in every 60 s window sliding by 10 s."""
+    run = run_folder(spark, "stream-hot-terms")
+    hot_terms(table_stream(spark, tables_dir, "search_log"), f"{run}/out", f"{run}/checkpoint")
+    return hot_terms_so_far(spark, f"{run}/out")
 
 
 # ----------------------------------------------------------------------------- text-file streams

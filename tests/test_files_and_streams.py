@@ -255,26 +255,40 @@ def test_file_word_counts_do_not_depend_on_batching(spark, tmp_path):
 
 
 def test_window_writer_survives_retried_batches(spark, tmp_path):
-    from tallyflow.streaming.incremental import read_windows, window_batch_writer
-
-    hour = 1_772_445_600_000_000  # an hour boundary, in epoch microseconds
-    schema = "_slot long, k string, _n long"
-    write = window_batch_writer(spark, ["k"], "n", str(tmp_path / "out"), str(tmp_path / "log"), 60, 10)
-    batch0 = spark.createDataFrame([(hour, "a", 2), (hour + 10_000_000, "b", 1)], schema)
-    # Batch 1 updates pane (hour, a) to 5 and adds a pane one hour later.
-    batch1 = spark.createDataFrame([(hour, "a", 5), (hour + 3_600_000_000, "c", 1)], schema)
-    write(batch0, 0)
-    write(batch0, 0)
-    write(batch1, 1)
-    write(batch1, 1)
+    from tallyflow.streaming.panes import read_windows, window_batch_writer
+
+    ten = dt.datetime(2026, 3, 2, 10)
+    write = window_batch_writer(spark, "ts", ["k"], "n", str(tmp_path / "out"), str(tmp_path / "log"), 60, 10)
+    batch0 = spark.createDataFrame([(ten, "a"), (ten, "a"), (ten + dt.timedelta(seconds=10), "b")], "ts timestamp, k string")
+    # Batch 1 brings three late rows for the pane (10:00:00, a) and one an hour later.
+    batch1 = spark.createDataFrame([(ten, "a")] * 3 + [(ten + dt.timedelta(hours=1), "c")], "ts timestamp, k string")
+    for batch, number in ((batch0, 0), (batch0, 0), (batch1, 1), (batch1, 1), (batch1.limit(0), 2)):
+        write(batch, number)
     got = read_windows(spark, str(tmp_path / "out"), "window_start timestamp, window_end timestamp, k string, n bigint")
     counts = Counter()
     for r in got.collect():
         counts[(r.k, r.n)] += 1
-    # Every pane lands in six windows; pane (hour, a) now counts 5, b and c stay at 1.
+    # Every pane lands in six windows; pane (10:00:00, a) now counts 5, b and c stay at 1.
     assert counts == Counter({("a", 5): 6, ("b", 1): 6, ("c", 1): 6})
 
 
+def test_a_stream_over_many_hours_keeps_no_state(spark, tmp_path):
+    """Forty hours in ten batches, then a row that is 39 hours late."""
+    source, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    start = dt.datetime(2026, 3, 2)
+    schema = "search_id long, received_at timestamp, line string"
+    for batch in range(11):
+        hours = range(4 * batch, 4 * batch + 4) if batch < 10 else [1]
+        rows = [(n, start + dt.timedelta(hours=n), "session rain") for n in hours]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        query = streams.hot_terms(spark.readStream.schema(schema).parquet(source), output, checkpoint)
+        assert not query.lastProgress["stateOperators"]
+    found = streams.hot_terms_so_far(spark, output)
+    late = found.where(F.col("window_start") == start + dt.timedelta(hours=1)).collect()
+    assert [(r.term, r.search_count) for r in late] == [("rain", 2)]
+    assert found.count() == 40 * 6
+
+
 def test_stream_lines_from_any_source(spark, tmp_path):
     from tallyflow.streaming.runner import append_files
     from tallyflow.streaming.sources import stream_lines
