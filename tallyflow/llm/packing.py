@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,9 +32,9 @@ from tallyflow.session import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a task remembers.
-_REMEMBERED_WORDS = 300_000
-_SLICE_BYTES = 8_000_000
+#: Words whose ids a worker process remembers, and the most characters of such a word.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 200_000, 40
+_SLICE_BYTES = 1_000_000
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -87,7 +88,11 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        ids = self._word_ids(coded.dictionary.to_pylist())
+        distinct = coded.dictionary.to_pylist()
+        ids = self._word_ids(distinct)
+        for word in distinct:
+            if len(word) > _REMEMBERED_LENGTH:
+                self._known.pop(word, None)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
         at = coded.indices.to_numpy()
@@ -98,6 +103,12 @@ class WordTokenizer:
         return tokens, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process: the words that it knows need no encoding."""
+    return WordTokenizer(tokenizer_json)
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
     start = 0
@@ -110,7 +121,7 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 def _pieces(tokenizer_json: str, capacity: int, with_ids: bool):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_json)
+        tokenizer = _tokenizer(tokenizer_json)
         for batch in batches:
             for first, texts in _slices(batch.column(1)):
                 tokens, ends = tokenizer.encode(texts)
@@ -128,6 +139,7 @@ def _pieces(tokenizer_json: str, capacity: int, with_ids: bool):
                     columns.append(pa.array(parts, pa.list_(pa.int32())))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        pa.default_memory_pool().release_unused()
     return of_batches
 
 
@@ -208,10 +220,12 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_documents: i
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences. A sequence is full when its tokens,
+    its documents or their attention cost are; the latter two allow all that its tokens do."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    return packed(stored(token_pieces(docs, tokenizer_json, with_ids=with_ids), "pieces"))
+    return packed(stored(token_pieces(docs, tokenizer_json, with_ids=with_ids), "pieces"),
+                  SEQUENCE_TOKENS, SEQUENCE_TOKENS, SEQUENCE_TOKENS ** 2)
 
 
 def documents_in_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
