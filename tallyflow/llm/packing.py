@@ -32,9 +32,9 @@ from tallyflow.session import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker process remembers, and the most characters of such a word.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 200_000, 40
-_SLICE_BYTES = 1_000_000
+#: Words whose ids a worker process remembers from one slice of text to the next.
+_REMEMBERED_WORDS = 200_000
+_SLICE_BYTES = 3_000_000
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -86,15 +86,11 @@ class WordTokenizer:
         """The ids of all texts side by side, and the offsets of the texts among them."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        distinct = coded.dictionary.to_pylist()
-        ids = self._word_ids(distinct)
-        for word in distinct:
-            if len(word) > _REMEMBERED_LENGTH:
-                self._known.pop(word, None)
+        ids = self._word_ids(coded.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
         at = coded.indices.to_numpy()
         counts = lengths[at]
         ends = np.concatenate([[0], np.cumsum(counts)])
