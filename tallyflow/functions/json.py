@@ -7,7 +7,7 @@ only when it has the declared JSON type and is null otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names (as reported by schema_of_variant) accepted for each declared field type.
@@ -27,6 +27,13 @@ def _path(field: str) -> str:
     return f"$['{escaped}']"
 
 
+def accept_repeated_fields(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` parse objects that repeat a field name: the last value counts. Without the
+    setting, Spark refuses such objects, though they are complete."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parsed_json(text: Column | str) -> Column:
     """The text parsed to a variant, or null when it is not one complete JSON value.
 

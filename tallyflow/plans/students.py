@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import hive_fields, hive_int, hive_text, json_field, json_is_object
-from tallyflow.functions.json import json_columns, parsed_json, schema_fields
+from tallyflow.functions.json import accept_repeated_fields, json_columns, parsed_json, schema_fields
 from tallyflow.operators import filter_at_least, filter_in, inner_join, semi_join
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.scores import quarantine
@@ -38,7 +38,7 @@ def parse_student_scores_json(records: DataFrame, column: str = "json") -> tuple
     Returns the well-formed records and the malformed ``(line_id, json)`` lines to set aside.
     """
     v = parsed_json(column)
-    with_doc = records.select("line_id", column, v.alias("_doc"))
+    with_doc = accept_repeated_fields(records).select("line_id", column, v.alias("_doc"))
     fields = schema_fields(SCORE_RECORD_SCHEMA)
     good = with_doc.where(json_is_object(F.col("_doc"))).select(
         "line_id", *[json_field(F.col("_doc"), name, t).alias(name) for name, t in fields.items()])
@@ -48,7 +48,7 @@ def parse_student_scores_json(records: DataFrame, column: str = "json") -> tuple
 
 def parse_student_infos_json(records: DataFrame, column: str = "json") -> DataFrame:
     """``(line_id, name, age)`` for every line; fields are null where the JSON does not supply them."""
-    return records.select("line_id", *json_columns(column, INFO_RECORD_SCHEMA))
+    return accept_repeated_fields(records).select("line_id", *json_columns(column, INFO_RECORD_SCHEMA))
 
 
 def infer_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +90,7 @@ def qualify_and_enrich_json(spark: SparkSession, scores_json: DataFrame, infos_j
     """Parse score and info JSON strings with declared types, keep scores of at least ``threshold``,
     add each student's age, and write the result as JSON Lines to ``output``, replacing earlier
     output. Returns the written rows read back with their declared schema."""
-    scores = scores_json.select(*json_columns("json", ENRICH_SCORE_SCHEMA))
+    scores = accept_repeated_fields(scores_json).select(*json_columns("json", ENRICH_SCORE_SCHEMA))
     infos = infos_json.select(*json_columns("json", INFO_RECORD_SCHEMA))
     write_json_lines(qualify_and_enrich(scores, infos, threshold), output, mode="overwrite")
     return read_json_lines(spark, output, "name string, score int, age int")

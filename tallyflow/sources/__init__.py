@@ -20,14 +20,14 @@ from tallyflow.sources.files import (
 )
 from tallyflow.sources.jdbc import (
     column_bounds,
-    execute_update,
+    execute_together,
     read_jdbc,
     read_jdbc_partitioned,
     write_jdbc,
 )
 
 __all__ = [
-    "column_bounds", "ensure_database", "execute_update", "load_into_table", "load_text_into_table",
+    "column_bounds", "ensure_database", "execute_together", "load_into_table", "load_text_into_table",
     "read_jdbc", "read_jdbc_partitioned", "read_json", "read_json_lines", "read_parquet", "read_text",
     "read_text_files", "recreate_table", "save_table", "write_jdbc", "write_json", "write_json_lines",
     "write_parquet", "write_text",

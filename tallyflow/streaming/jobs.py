@@ -37,7 +37,7 @@ from tallyflow.plans.clicks import (
 )
 from tallyflow.plans.search import HOT_TERMS_PER_WINDOW_SQL, SLIDING_TERM_COUNTS_SQL, search_terms
 from tallyflow.session import read_table, run_folder
-from tallyflow.sources.jdbc import execute_update, read_jdbc, write_jdbc
+from tallyflow.sources.jdbc import execute_together, read_jdbc, write_jdbc
 from tallyflow.streaming.incremental import maintain_totals, read_totals
 from tallyflow.streaming.panes import maintain_windows, read_windows
 from tallyflow.streaming.runner import (
@@ -115,11 +115,20 @@ def _appended(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 
+def filter_clicks(clicks: DataFrame, blocklist: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                  wait: bool = True):
+    """Write the rows of any stream of ad clicks (ad_click_id, line) whose user isn't blocked to ``output``.
+    ``tallyflow.streaming.renewed_blocklist`` has the form whose list changes while it runs."""
+    passing = filter_blocked_clicks(clicks, blocklist).select("ad_click_id", "line")
+    return append_files(passing, output, checkpoint, trigger, wait=wait)
+
+
 def stream_blocklist_filter_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ad clicks of users not on the blocklist, each delivered row passed through unchanged."""
-    clicks = table_stream(spark, tables_dir, "ad_clicks")
-    passing = filter_blocked_clicks(clicks, read_table(spark, tables_dir, "blocklist"))
-    return _appended(spark, passing.select("ad_click_id", "line"), "stream-blocklist-filter")
+    run = run_folder(spark, "stream-blocklist-filter")
+    filter_clicks(table_stream(spark, tables_dir, "ad_clicks"), read_table(spark, tables_dir, "blocklist"),
+                  f"{run}/out", f"{run}/checkpoint")
+    return spark.read.schema("ad_click_id bigint, line string").parquet(f"{run}/out")
 
 
 def blocklist_filter_to_files(spark: SparkSession, source_folder: str, blocklist: DataFrame,
@@ -129,10 +138,8 @@ def blocklist_filter_to_files(spark: SparkSession, source_folder: str, blocklist
     Started again on the same ``checkpoint`` after more files land, it processes only the new
     files: no row is lost or written twice across the restart.
     """
-    clicks = table_stream(spark, source_folder, max_files_per_trigger=files_per_batch)
-    passing = filter_blocked_clicks(clicks, blocklist).select("ad_click_id", "line")
-    append_files(passing, output, checkpoint)
-    return spark.read.schema(passing.schema).parquet(output)
+    filter_clicks(table_stream(spark, source_folder, max_files_per_trigger=files_per_batch), blocklist, output, checkpoint)
+    return spark.read.schema("ad_click_id bigint, line string").parquet(output)
 
 
 def stream_flag_ad_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,6 +420,11 @@ def text_file_lines(spark: SparkSession, folder: str, output: str, checkpoint: s
     return spark.read.schema(lines.schema).parquet(output)
 
 
+def running_word_totals(lines: DataFrame) -> DataFrame:
+    """Occurrences of each word since the start of a stream of text lines (column ``value``)."""
+    return lines.select(F.explode(split_tokens("value")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def running_word_count(spark: SparkSession, folder: str, output: str, checkpoint: str,
                        emit: str = "all", files_per_batch: int = 1) -> DataFrame:
     """Running word totals over the text files landing in ``folder``, ``files_per_batch`` files per
@@ -423,9 +435,7 @@ def running_word_count(spark: SparkSession, folder: str, output: str, checkpoint
     far; with ``emit="changed"`` a batch appends only the words whose totals changed (for
     vocabularies too large to rewrite every batch) and the latest totals are resolved on read.
     """
-    lines = text_file_stream(spark, folder, max_files_per_trigger=files_per_batch)
-    counts = lines.select(F.explode(split_tokens("value")).alias("word")) \
-        .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = running_word_totals(text_file_stream(spark, folder, max_files_per_trigger=files_per_batch))
     if emit == "changed":
         maintain_totals(counts, ["word"], output, checkpoint)
         return read_totals(spark, output, ["word"], "word string, count bigint")
@@ -494,29 +504,33 @@ STREAM_HOT_TERMS_SQL = HOT_TERMS_PER_WINDOW_SQL
 def jdbc_snapshot_writer(spark: SparkSession, url: str, table: str, properties: dict | None = None):
     """Batch function appending each batch to a database table tagged with its ``batch_id``.
 
-    The rows of that ``batch_id`` are deleted first, so a retried batch replaces its own snapshot
-    instead of adding a second one.
+    The rows first go to the table ``<table>_next``, which nobody reads. One transaction then removes what an
+    earlier attempt of the same batch has stored and takes the rows over. So readers see whole snapshots only,
+    each of them once, wherever a run breaks off.
     """
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        execute_update(spark, url, f'DELETE FROM {table} WHERE "batch_id" = ?', [int(batch_id)], properties)
         snapshot = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns)
-        write_jdbc(snapshot, url, table, properties, mode="append")
+        write_jdbc(snapshot, url, f"{table}_next", properties, mode="overwrite")
+        write_jdbc(snapshot.sparkSession.createDataFrame([], snapshot.schema), url, table, properties)  # creates it
+        execute_together(spark, url, [(f'DELETE FROM {table} WHERE "batch_id" = ?', [int(batch_id)]),
+                                      (f"INSERT INTO {table} SELECT * FROM {table}_next", [])], properties)
 
     return write_snapshot
 
 
+def persist_word_count(lines: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None,
+                       trigger: dict | None = None, wait: bool = True):
+    """Append the running word totals of any stream of text lines (column ``value``) to a database table after
+    every batch, as one snapshot for each ``batch_id``."""
+    return foreach_batch(running_word_totals(lines), jdbc_snapshot_writer(lines.sparkSession, url, table, properties),
+                         checkpoint, "complete", trigger=trigger, wait=wait)
+
+
 def persisted_word_count(spark: SparkSession, folder: str, url: str, table: str, checkpoint: str,
                          properties: dict | None = None) -> DataFrame:
-    """Running word totals over text files landing in ``folder``, one batch per file; after every
-    batch the complete snapshot is appended to a database table with its ``batch_id``.
-
-    A retried batch first deletes the rows of its own ``batch_id``, so each batch leaves exactly one
-    snapshot. Returns the table read back.
-    """
-    lines = text_file_stream(spark, folder, max_files_per_trigger=1)
-    counts = lines.select(F.explode(split_tokens("value")).alias("word")) \
-        .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    foreach_batch(counts, jdbc_snapshot_writer(spark, url, table, properties), checkpoint, "complete")
+    """:func:`persist_word_count` over the text files landing in ``folder``, one batch per file, until all are
+    read. Returns the table read back."""
+    persist_word_count(text_file_stream(spark, folder, max_files_per_trigger=1), url, table, checkpoint, properties)
     stored = read_jdbc(spark, url, table, properties, push_down_predicate=False)
     return stored.select(F.col("batch_id").cast("bigint"), F.col("word").cast("string"),
                          F.col("count").cast("bigint"))

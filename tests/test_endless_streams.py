@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.session import read_table
 from tallyflow.sources.versions import current, publish
+from tallyflow.streaming import jobs as streams
 from tallyflow.streaming.monitor import (
     TEXT_LOG_COUNTS_SQL,
     invalid_text,
@@ -17,6 +18,7 @@ from tallyflow.streaming.monitor import (
     too_few_fields,
     watched,
 )
+from tallyflow.streaming.panes import read_windows
 from tallyflow.streaming.renewed_blocklist import LIST_SCHEMA, block_always, filter_with_renewed_list, passed_clicks
 
 from tests.compare import duckdb_rows, spark_rows
@@ -78,6 +80,40 @@ def test_monitor_of_the_tables(spark, tables_dir):
     assert {key: count for key, count in found.items() if count} == dict(bodies)
 
 
+def test_word_counts_and_hot_terms_run_until_stopped(spark, tmp_path):
+    """Any source will do: both jobs read the same folder, one as text lines, one as searches."""
+    source = str(tmp_path / "searches")
+    schema = "search_id long, received_at timestamp, line string"
+
+    def add(*lines):
+        spark.createDataFrame([(n, MONDAY, line) for n, line in enumerate(lines)], schema).coalesce(1).write.mode(
+            "append").parquet(source)
+
+    add("s1 rain", "s2 rain", "s3 snow")
+    every = {"processingTime": "1 second"}
+    searches = spark.readStream.schema(schema).parquet(source)
+    lines = searches.select(F.col("line").alias("value"), F.col("received_at").alias("ts"))
+    terms, words = str(tmp_path / "terms"), str(tmp_path / "words")
+    queries = [streams.hot_terms(searches, terms, str(tmp_path / "c1"), every, wait=False),
+               streams.interval_word_count(lines, words, str(tmp_path / "c2"), trigger=every, wait=False)]
+
+    def first_terms():
+        rows = streams.hot_terms_so_far(spark, terms).where(F.col("window_start") == MONDAY).orderBy("rank").collect()
+        return [(row["term"], row["search_count"]) for row in rows]
+
+    def rain():
+        counted = read_windows(spark, words, "batch_start timestamp, word string, count bigint")
+        return [row["count"] for row in counted.where("word = 'rain'").collect()]
+    try:
+        until(lambda: first_terms() == [("rain", 2), ("snow", 1)] and rain() == [2])
+        add("s4 snow", "s5 snow", "s5 rain extra")
+        until(lambda: first_terms() == [("rain", 3), ("snow", 3)] and rain() == [3])
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_a_running_filter_takes_up_renewed_lists(spark, tmp_path):
     """A bot is blocked from the day after its busy one, and a user whom another job blocks from the next batch on."""
     source, folder, output = (str(tmp_path / name) for name in ("clicks", "list", "out"))

@@ -77,6 +77,29 @@ def test_database_snapshots_survive_a_retried_batch(spark, tmp_path):
         (0, "a", 2), (0, "b", 1), (1, "a", 2), (1, "b", 2), (1, "c", 1)]
 
 
+def test_a_snapshot_that_breaks_off_leaves_the_last_one_whole(spark, tmp_path, monkeypatch):
+    """The first attempt of batch 1 fails between removing and inserting rows."""
+    from tallyflow.sources.jdbc import execute_together, read_jdbc
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write = streams.jdbc_snapshot_writer(spark, url, "SNAPSHOTS", props)
+
+    def stored():
+        return sorted((r.batch_id, r.word) for r in read_jdbc(spark, url, "SNAPSHOTS", props, push_down_predicate=False).collect())
+
+    batch = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count long")
+    write(batch, 1)
+    with monkeypatch.context() as broken:
+        broken.setattr(streams, "execute_together", lambda spark, url, statements, properties: execute_together(
+            spark, url, [statements[0], ("INSERT INTO NOWHERE VALUES (1)", [])], properties))
+        with pytest.raises(Exception, match="NOWHERE"):
+            write(batch, 1)
+    assert stored() == [(1, "a"), (1, "b")]
+    write(batch, 1)
+    assert stored() == [(1, "a"), (1, "b")]
+
+
 def test_people_round_trip_through_database(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/people;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -189,3 +189,16 @@ def test_command_line_runs_a_job(spark, tables_dir, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["top_products_per_category", tables_dir, "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["category", "rank", "product", "click_count"]
+
+
+def test_json_objects_may_repeat_a_field(spark, tmp_path):
+    from tallyflow.plans import students
+
+    rows = spark.createDataFrame([(1, '{"name": "Aya", "score": 70, "score": 90}'), (2, '{"name": "Bo", "score": 81')], "line_id long, json string")
+    good, bad = students.parse_student_scores_json(rows)
+    assert [tuple(r) for r in good.collect()] == [(1, "Aya", 90)]
+    assert [r.line_id for r in bad.collect()] == [2]
+    infos = spark.createDataFrame([(1, '{"name": "Aya", "age": 1, "age": 20}')], "line_id long, json string")
+    assert [tuple(r) for r in students.parse_student_infos_json(infos).collect()] == [(1, "Aya", 20)]
+    found = students.qualify_and_enrich_json(spark, rows, infos, str(tmp_path / "out"))
+    assert [tuple(r) for r in found.collect()] == [("Aya", 90, 20)]
