@@ -11,7 +11,9 @@ without a pair, the prefix is extended by one for each class.
    occur in no other set.
 2. For the others, all tokens are counted and the index is built.
 3. Sets that meet in it are compared in full. First each is compared with one set of its index entries,
-   the one with the fewest tokens of its own; then only those that are still apart are.
+   the one with the fewest tokens of its own; then only those that are still apart are. Of these, most
+   pairs are ruled out by a sketch: each token flips one of its bits, so two sketches never differ in more
+   bits than the sets differ in tokens.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.bloom import key_filter, matching, with_membership, words_for
@@ -37,6 +39,9 @@ FREQUENT = 32
 #: Frequent tokens of a prefix in one class, roughly.
 CLASS_TOKENS = 4
 
+#: 64-bit words of a sketch.
+SKETCH_WORDS = 8
+
 _TOKEN_BITS = 54
 _FIRST_TOKENS = int(FIRST_PART * (1 << _TOKEN_BITS))
 
@@ -75,12 +80,22 @@ def _first_tokens(words: int):
     return of_batches
 
 
+def _sketches(tokens: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which of the bits of each set are flipped by an odd number of its tokens."""
+    bits, sets = 64 * SKETCH_WORDS, len(found) - 1
+    places = np.repeat(np.arange(sets), np.diff(found)) * bits + (tokens % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(places, minlength=sets * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(sets, bits), axis=1).view(np.int64)
+
+
 def _token_lists(words: int):
     def of_batches(batches):
         for ids, _, keys, _, tokens, found in _sets(words)(batches):
+            sketches = _sketches(tokens, found)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(keys), pa.ListArray.from_arrays(found.astype(np.int32), tokens.view(np.int64))],
-                names=["id", "key", "tokens"])
+                [ids, pa.array(keys), pa.ListArray.from_arrays(found.astype(np.int32), tokens.view(np.int64)),
+                 pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * SKETCH_WORDS, sketches.ravel())],
+                names=["id", "key", "tokens", "sketch"])
     return of_batches
 
 
@@ -150,6 +165,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * either).select("a", "b")
 
 
+def _may_be_similar(percent: int) -> Column:
+    """False only where sizes or sketches show that two sets differ in too many tokens."""
+    differing = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    differing = F.greatest(differing, F.abs(F.col("size") - F.col("other_size")))
+    return differing * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("other_size"))
+
+
 def _candidates(texts: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, id, key, tokens) of the sets that may be similar to another one, one of each equal ones."""
     unlike = described.groupBy("key").agg(F.min("id").alias("id"), F.any_value("size").alias("size"),
@@ -169,7 +191,7 @@ def _candidates(texts: DataFrame, described: DataFrame, words: int, percent: int
     own = F.col("first") - F.coalesce("shared", F.lit(0))
     left = stored(unlike.join(shared_first, "id", "left").where(100 * (F.col("size") - own) >= percent * F.col("size"))
                   .select("id", "key"), "left")
-    sets = of_ids(left).mapInArrow(_token_lists(words), "id bigint, key bigint, tokens array<bigint>")
+    sets = of_ids(left).mapInArrow(_token_lists(words), "id bigint, key bigint, tokens array<bigint>, sketch array<bigint>")
     return stored(sets.join(left, ["id", "key"], "left_semi").withColumn("node", F.monotonically_increasing_id()), "sets")
 
 
@@ -193,9 +215,12 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
     members = index.join(first.withColumnRenamed("id", "node"), "node", "left").select(
         "entry", "node", F.coalesce("component", "node").alias("component"))
     split = members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(members.join(split, "entry").select("entry", "node", "component"), "apart")
-    others = members.select("entry", F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = members.join(others, "entry").where("component < other").select(F.col("node").alias("a"), "b").distinct()
+    traits = sets.select("node", F.size("tokens").alias("size"), "sketch")
+    members = stored(members.join(split, "entry").join(traits, "node").select(
+        "entry", "node", "component", "size", "sketch"), "apart")
+    others = members.select("entry", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "size", "sketch")))
+    pairs = members.join(others, "entry").where((F.col("component") < F.col("other_component")) & _may_be_similar(percent))
+    pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     return connected_components(links.unionByName(_confirmed(stored(pairs, "pairs"), sets, percent)))
 
 
