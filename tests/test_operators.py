@@ -202,3 +202,20 @@ def test_json_objects_may_repeat_a_field(spark, tmp_path):
     assert [tuple(r) for r in students.parse_student_infos_json(infos).collect()] == [(1, "Aya", 20)]
     found = students.qualify_and_enrich_json(spark, rows, infos, str(tmp_path / "out"))
     assert [tuple(r) for r in found.collect()] == [("Aya", 90, 20)]
+
+
+def test_students_are_merged_whatever_their_spelling(spark):
+    """The records are made up for the test."""
+    from tallyflow.plans.student_records import merged_students, student_mentions
+
+    lines = "line_id long, json string"
+    scores = spark.createDataFrame([(1, '{"name": " Aya ", "score": 70}'), (2, '{"name": "AYA", "score": 71}'), (3, '{"name": "Bo"'),
+                                    (4, '{"name": "  ", "score": 1}'), (5, '{"name": "\u00c9va", "score": "9"}')], lines)
+    infos = spark.createDataFrame([(1, '{"name": "aya", "age": 20}'), (2, '{"name": "Aya", "age": 19}')], lines)
+    hive = spark.createDataFrame([(1, "student_infos.txt", "Aya\x0119"), (2, "student_infos.txt", "Cy 18"), (3, "other.txt", "Di\x011"),
+                                  (4, "student_scores.txt", "\\N\x015"), (5, "student_infos.txt", "aya\x0120")],
+                                 "line_id long, file_name string, line string")
+    mentions = student_mentions(scores, infos, hive)
+    assert sorted(tuple(r) for r in merged_students(mentions).collect()) == [("aya", 20, 2, 2, 70.5), ("\u00e9va", None, 0, 0, None)]
+    aside = mentions.where("student is null").select("source", "line_id").collect()
+    assert sorted(tuple(r) for r in aside) == [("hive_lines", 2), ("hive_lines", 4), ("student_scores", 3), ("student_scores", 4)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyflow.plans import ads, blocklist, click_store, clicks, people, related, scores, search, students, visits, words
+from tallyflow.plans import ads, blocklist, click_store, clicks, people, related, scores, search, student_records, students, visits, words
 from tallyflow.streaming import jobs as streams
 from tallyflow.streaming import renewed_blocklist
 
@@ -29,6 +29,7 @@ CASES = [
     (clicks.hot_products_per_window_from_tables, clicks.HOT_PRODUCTS_PER_WINDOW_SQL),
     (click_store.daily_click_store_from_tables, click_store.DAILY_CLICK_STORE_SQL),
     (blocklist.renew_blocklist_from_tables, blocklist.RENEW_BLOCKLIST_SQL),
+    (student_records.merge_student_records_from_tables, student_records.MERGE_STUDENT_RECORDS_SQL),
     (visits.user_visits_from_tables, visits.USER_VISITS_SQL),
     (related.related_terms_from_tables, related.RELATED_TERMS_SQL),
     (search.search_terms_from_tables, search.SEARCH_TERMS_SQL),
