@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyflow.plans import ads, blocklist, click_store, clicks, people, related, scores, search, student_records, students, visits, words
+from tallyflow.plans import ads, answers, blocklist, click_store, clicks, people, related, scores, search, student_records, students, visits, words
 from tallyflow.streaming import jobs as streams
 from tallyflow.streaming import renewed_blocklist
 
@@ -31,6 +31,7 @@ CASES = [
     (blocklist.renew_blocklist_from_tables, blocklist.RENEW_BLOCKLIST_SQL),
     (student_records.merge_student_records_from_tables, student_records.MERGE_STUDENT_RECORDS_SQL),
     (visits.user_visits_from_tables, visits.USER_VISITS_SQL),
+    (answers.answer_searches_from_tables, answers.ANSWER_SEARCHES_SQL),
     (related.related_terms_from_tables, related.RELATED_TERMS_SQL),
     (search.search_terms_from_tables, search.SEARCH_TERMS_SQL),
     (search.hot_terms_per_hour_from_tables, search.HOT_TERMS_PER_HOUR_SQL),
