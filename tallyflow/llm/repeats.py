@@ -95,15 +95,11 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for first_row, data, offsets in text_slices(batch.column(2)):
             owner, first, counts, bucket, names = _runs(data, offsets)
-            lengths = counts + PASSAGE - 1
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            content = data[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
             rows = pa.array(owner + first_row)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((first - offsets[owner]).astype(np.int32)),
-                 pa.array(bucket.view(np.int64)), pa.array(names.view(np.int64)),
-                 pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)])],
-                names=["id", "key", "start", "bucket", "name", "content"])
+                 pa.array((counts + PASSAGE - 1).astype(np.int32)), pa.array(bucket.view(np.int64)), pa.array(names.view(np.int64))],
+                names=["id", "key", "start", "length", "bucket", "name"])
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,21 +120,31 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             names=["row", "n_removed", "n_spans", "kept"])
 
 
+def _with_content(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, key, start, content) of ``runs``: their bytes are cut out of the texts, which are read again."""
+    of_text = stored(runs.groupBy("id", "key").agg(F.collect_set(F.struct("start", "length")).alias("runs")), "edge-places")
+    # A row has one text, and the runs in it are no longer than a few times its bytes.
+    content = F.transform("runs", lambda run: F.struct(
+        run["start"].alias("start"), F.substring("text", run["start"] + 1, run["length"]).alias("content")))
+    found = matching(texts.select("id", "key", "text"), of_text, ["id", "key"])[0].join(of_text, ["id", "key"])
+    return found.select("id", "key", F.explode(content).alias("run")).select("id", "key", "run.*")
+
+
 def _repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, key, start, end) of the passages that a text with a smaller id has, too. Spans overlap."""
     shared = stored(texts.select("text").mapInArrow(_buckets_of_texts, "bucket bigint").groupBy("bucket")
                     .agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("bucket"), "shared-buckets")
     runs = texts.select("id", "key", "text").mapInArrow(
-        _runs_of_texts, "id bigint, key bigint, start int, bucket bigint, name bigint, content binary")
+        _runs_of_texts, "id bigint, key bigint, start int, length int, bucket bigint, name bigint")
     runs = stored(matching(runs, shared, ["bucket"])[0], "runs")
     owners = stored(runs.groupBy("bucket", "name").agg(F.min("id").alias("owner")), "owners")
     whole = runs.join(owners, ["bucket", "name"]).where("id > owner").select(
-        "id", "key", "start", (F.col("start") + F.length("content")).alias("end"))
+        "id", "key", "start", (F.col("start") + F.col("length")).alias("end"))
 
     several = stored(owners.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket"), "several")
     unsettled = stored(matching(owners, several, ["bucket"])[0].join(several, "bucket"), "unsettled")
     edges = matching(runs, unsettled, ["bucket", "name"])[0].join(unsettled, ["bucket", "name"]).where("id = owner")
-    edges = stored(edges.select("id", "key", "start", "content"), "edges")
+    edges = stored(_with_content(edges.select("id", "key", "start", "length"), texts), "edges")
     places = edges.select("id", "key", "start", "content", F.explode(
         F.sequence(F.lit(0), F.length("content") - PASSAGE)).alias("at"))
     places = places.select("id", "key", (F.col("start") + F.col("at")).alias("start"),
