@@ -70,11 +70,14 @@ def _slot(word: Column) -> Column:
 def template_windows(words: Column) -> Column:
     """For each window of a text, in order, the hashes of its templates: with names within sentences, with all
     capitalised words, and with no names replaced. Null for a text of fewer words."""
-    plain = F.transform(words, lambda word: F.coalesce(_value_slot(word).cast("bigint"), F.xxhash64(_plain(word))))
-    codes = F.zip_with(words, plain, lambda word, code: F.struct(
-        F.when(word.startswith(_NAME_MARK), _NAME).otherwise(code).alias("named"),
-        F.when(_capitalised(word), _NAME).otherwise(code).alias("capital"), code.alias("plain")))
-    # The codes go through a one-element array, so that they are computed once for a text.
+    def coded(marked: Column) -> Column:
+        plain = F.transform(marked, lambda word: F.coalesce(_value_slot(word).cast("bigint"), F.xxhash64(_plain(word))))
+        return F.zip_with(marked, plain, lambda word, code: F.struct(
+            F.when(word.startswith(_NAME_MARK), _NAME).otherwise(code).alias("named"),
+            F.when(_capitalised(word), _NAME).otherwise(code).alias("capital"), code.alias("plain")))
+
+    # Words and codes go through one-element arrays, so that they are computed once for a text.
+    codes = F.get(F.transform(F.array(words), coded), F.lit(0))
     windows = F.transform(F.array(codes), lambda code: F.when(
         F.size(code) >= WINDOW_WORDS,
         F.transform(F.sequence(F.lit(0), F.size(code) - WINDOW_WORDS), lambda at: F.array(*(
