@@ -16,7 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a worker process remembers from one slice of text to the next.
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 400_000
+#: Words that the tokenizer takes at once; it needs about a kilobyte for each of them meanwhile.
+_ENCODED_WORDS = 10_000
 _SLICE_BYTES = 3_000_000
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -50,52 +52,88 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known: dict[str, list[int]] = {}
+        # Each known word has a number; the ids of word n are ids[ends[n]:ends[n + 1]].
+        self._numbers: dict[str, int] = {}
+        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int32)
+        self._slices_with = np.zeros(0, np.int32)
+
+    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words)), strict=True))
+        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths, dtype=np.int32)])
+        self._slices_with = np.concatenate([self._slices_with, np.zeros(len(words), np.int32)])
+
+    def _forget(self) -> None:
+        """Keep the words that came up in several slices; if these are too many, start anew."""
+        kept = np.flatnonzero(self._slices_with > 1)
+        if len(kept) > _REMEMBERED_WORDS // 2:
+            kept = kept[:0]
+        words = np.array(list(self._numbers), object)[kept].tolist()
+        ids, lengths = self._ids_of(kept)
+        self._numbers, self._ids, self._ends = {}, self._ids[:0], self._ends[:1]
+        self._slices_with = self._slices_with[:0]
+        self._add(words, ids, lengths)
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words side by side, and how many each word has."""
+        starts = self._ends[numbers]
+        lengths = self._ends[numbers + 1] - starts
+        ends = np.cumsum(lengths, dtype=np.int32)
+        return self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum(), dtype=np.int32)], lengths
 
     def _learn(self, words: list[str]) -> None:
         """Encode words of letters in one go: each ends with its first token that ends a word. Where that
         doesn't hold, and for all other words, encode them one by one."""
-        plain = [word for word in words if word.isalpha()]
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) == len(plain) and (not len(ids) or ends[-1:] == len(ids)):
-            flat, start = ids.tolist(), 0
-            for word, end in zip(plain, ends.tolist(), strict=True):
-                self._known[word] = flat[start:end]
-                start = end
-        rest = [word for word in words if word not in self._known]
-        for word, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self._known[word] = found.ids
-
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of distinct words. Letters and the full stops and commas after them are separate tokens."""
-        known, parts = self._known, []
+        plain, rest = [], []
         for word in words:
-            if word not in known:
-                stem = word.rstrip(".,")
-                if len(stem) < len(word) and stem.isalpha():
-                    parts.append((word, stem, word[len(stem):]))
-        new = {part for _, stem, tail in parts for part in (stem, tail)}
-        new.update(set(words).difference(word for word, _, _ in parts))
-        self._learn([word for word in new if word not in known])
-        for word, stem, tail in parts:
-            known[word] = known[stem] + known[tail]
-        return [known[word] for word in words]
+            (plain if word.isalpha() else rest).append(word)
+        if plain:
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(plain) and ends[-1] == len(ids):
+                self._add(plain, ids, np.diff(ends, prepend=0))
+            else:
+                rest = words
+        found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        self._add(rest, np.array(list(chain.from_iterable(found)), np.int64), np.array([len(ids) for ids in found], np.int64))
+
+    def _numbers_of(self, words: list[str]) -> np.ndarray:
+        """Numbers of distinct words. Letters and the full stops and commas after them are separate tokens."""
+        known = self._numbers
+        numbers = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        if not len(unknown):
+            return numbers
+        whole, joined, stems, tails = [], [], [], []
+        for word in (words[place] for place in unknown.tolist()):
+            stem = word.rstrip(".,")
+            if len(stem) < len(word) and stem.isalpha():
+                joined.append(word)
+                stems.append(stem)
+                tails.append(word[len(stem):])
+            else:
+                whole.append(word)
+        new = list(dict.fromkeys(chain(whole, (part for part in chain(stems, tails) if part not in known))))
+        for start in range(0, len(new), _ENCODED_WORDS):
+            self._learn(new[start:start + _ENCODED_WORDS])
+        if joined:
+            parts = np.empty(2 * len(joined), np.int64)
+            parts[::2] = np.fromiter(map(known.get, stems), np.int64, len(joined))
+            parts[1::2] = np.fromiter(map(known.get, tails), np.int64, len(joined))
+            ids, lengths = self._ids_of(parts)
+            self._add(joined, ids, lengths.reshape(-1, 2).sum(axis=1))
+        return np.fromiter(map(known.get, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts side by side, and the offsets of the texts among them."""
+        if len(self._numbers) > _REMEMBERED_WORDS:
+            self._forget()
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        at = coded.indices.to_numpy()
-        counts = lengths[at]
+        numbers = self._numbers_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        self._slices_with[numbers] += 1
+        tokens, counts = self._ids_of(numbers[coded.indices.to_numpy()])
         ends = np.concatenate([[0], np.cumsum(counts)])
-        starts = (np.cumsum(lengths) - lengths)[at]
-        tokens = flat[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
         return tokens, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 

@@ -1,11 +1,14 @@
 """Packing under tight limits against a plan that places pieces one by one. Lengths are made up for the test."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyflow.llm import packing
 from tallyflow.llm.packing import packing_plan
 
 
@@ -42,3 +45,26 @@ def test_every_capacity_holds(limits):
             end += length
         assert end <= limits[0] and len(pieces) <= limits[1] and sum(n * n for _, n in pieces) <= limits[2]
     assert len(held) <= placed_one_by_one(counts, np.array(limits, float)) * 1.05 + 1
+
+
+def test_common_words_stay_known_when_memory_is_full(monkeypatch):
+    """Texts are made up for the test: some words are in every slice, the others in one only."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    plain, encoded = tokenizer._tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(word for text in texts for word in text.split())
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizer, "_tokenizer", Recorder())
+    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 100)
+    letters = "abcdefgh"
+    for n in range(12):
+        rare = " ".join(f"{letters[n % 8]}{letters[n // 8]}{a}{b}q" for a in letters for b in letters[:4])
+        texts = [f"The river, the Town. It's 25\u00a0km {rare}", None, "", "river... town!, e\u0301t\u00e9 x.y", "the town"]
+        tokens, ends = tokenizer.encode(pa.array(texts))
+        expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [tokens[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == expected
+    assert encoded.count("the") <= 2 and encoded.count("town") <= 2
