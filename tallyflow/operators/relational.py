@@ -228,3 +228,16 @@ def preview(df: DataFrame, order: Sequence[Column], n: int = 20, show: bool = Tr
     if show:
         best.show(n, truncate=False)
     return best.collect()
+
+
+#: As many rows as one task should hold at a time.
+ROWS_PER_TASK = 400_000
+
+
+def spread(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Shuffle ``df`` by ``columns`` into partitions of about :data:`ROWS_PER_TASK` of its ``rows``.
+
+    Without a number, Spark keeps the count of partitions of the session and merges small ones by their
+    compressed size, so that sorting and grouping them takes more memory as the input grows.
+    """
+    return df.repartition(max(1, -(-rows // ROWS_PER_TASK)), *columns)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions import utc_hour
+from tallyflow.operators.relational import spread
 from tallyflow.plans import sql_fragments as q
 from tallyflow.plans.clicks import parse_click_lines
 from tallyflow.session import read_table
@@ -39,7 +40,8 @@ def user_visits(parsed: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFr
     hourly = filled_clicks(parsed).select("click_id", "received_at", "user", "product",
                                           utc_hour("received_at").alias("hour"))
     # One shuffle: redeliveries have the same user and hour, so they meet here, too.
-    hourly = hourly.repartition("user", "hour").dropDuplicates(["user", "hour", "click_id"])
+    clicks = parsed.count()
+    hourly = spread(hourly, clicks, "user", "hour").dropDuplicates(["user", "hour", "click_id"])
     in_order = Window.partitionBy("user", "hour").orderBy("received_at")
     begins = _begins(F.lag("received_at").over(in_order), F.col("received_at"), pause_minutes)
     numbered = hourly.withColumn("begins", begins).withColumn(
@@ -52,7 +54,9 @@ def user_visits(parsed: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFr
     visits = parts.withColumn("begins", _begins(F.lag("end").over(by_user), F.col("start"), pause_minutes)).select(
         "user", "hour", "part", F.last(F.when(F.col("begins") == 1, F.col("start")), ignorenulls=True).over(by_user)
         .alias("visit_start"))
-    return (products.join(visits, ["user", "hour", "part"]).groupBy("user", "visit_start").agg(
+    found = spread(products, clicks, "user", "hour", "part").join(
+        spread(visits, clicks, "user", "hour", "part"), ["user", "hour", "part"])
+    return (spread(found, clicks, "user", "visit_start").groupBy("user", "visit_start").agg(
         F.max("end").alias("visit_end"), F.sum("clicks").alias("clicks"), F.count_distinct("product").alias("products")))
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from tallyflow.operators import relational
 from tallyflow.plans.related import related_terms
 from tallyflow.plans.visits import user_visits
 
@@ -71,3 +72,11 @@ def test_a_session_with_very_many_terms(spark):
     best = {row["term"]: row["related_term"] for row in found.where("rank = 1").collect()}
     assert (best["t000007"], best["t099999"]) == ("t099999", "t000007")
     assert (best["t000000"], best["t000001"], best["t050000"]) == ("t000001", "t000000", "t000000")
+
+
+def test_more_clicks_mean_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 4)
+    clicks = clicks_at(spark, [(n, 45 * n, f"u{n % 5}", "p") for n in range(50)])
+    visits = user_visits(clicks)
+    assert visits.rdd.getNumPartitions() == 13
+    assert visits.count() == 50
