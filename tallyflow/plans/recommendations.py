@@ -5,7 +5,8 @@ users clicked come first. What is popular with all users is added to that, and w
 products a user has.
 
 So a user's recommendations lie at the top of few lists, only as far down as they may know the products
-already. The work grows with the number of clicks, not with users times products.
+already. The work grows with the number of clicks, not with users times products. The lists are short, and
+all that concerns one user is worked out in one place: what they might like is never shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.relational import spread
 from tallyflow.plans.clicks import parse_click_lines
 from tallyflow.plans.visits import filled_clicks
 from tallyflow.session import read_table, run_folder
@@ -43,15 +45,21 @@ def recommend_products(owned: DataFrame, k: int = 10, general_taste: float = GEN
     ``owned`` has the columns of :func:`user_products`. Nothing is learned from what is held back, which counts
     as new. A user gets fewer than ``k`` only if fewer products are new to them.
     """
-    everything = owned.groupBy("user", "product").agg(F.first("held_back").alias("held_back")).withColumn(
+    spark = owned.sparkSession
+    own = spread(owned, owned.count(), "user")
+    everything = own.groupBy("user", "product").agg(F.first("held_back").alias("held_back")).withColumn(
         "category", F.lit(_EVERYTHING))
-    listed = owned.unionByName(everything)
     learned = F.sum(F.when(F.col("held_back"), 0).otherwise(1))
-    known = listed.groupBy("user", "category").agg(learned.alias("known"))
+    known = own.groupBy("user", "category").agg(learned.alias("known")).unionByName(
+        everything.groupBy("user", "category").agg(learned.alias("known")))
 
     # No list is read further than to the user who knows most of it.
     deepest = known.agg(F.max("known")).first()[0] or 0
-    users = listed.groupBy("category", "product").agg(learned.alias("users"))
+    users = owned.groupBy("category", "product").agg(learned.alias("users")).unionByName(
+        everything.groupBy("category", "product").agg(learned.alias("users")))
+    folder = run_folder(spark, "product-lists")
+    users.write.parquet(f"{folder}/users")
+    users = spark.read.parquet(f"{folder}/users")
     sizes = users.groupBy("category").agg(F.sum("users").alias("all_users"))
     popular = Window.partitionBy("category").orderBy(F.col("users").desc(), "product")
     all_clicks = F.lit(sizes.where(F.col("category") == _EVERYTHING).agg(F.max("all_users")).first()[0] or 1)
@@ -59,11 +67,15 @@ def recommend_products(owned: DataFrame, k: int = 10, general_taste: float = GEN
     lists = users.withColumn("place", F.row_number().over(popular)).where(F.col("place") <= deepest + k).join(sizes, "category").select(
         "category", F.col("place").cast("bigint").alias("place"), "product", of_category.alias("share"),
         (F.col("users") / all_clicks).alias("popularity"))
+    lists.write.parquet(f"{folder}/lists")  # Spark knows the size of files, and hands small ones to every task
+    lists = spark.read.parquet(f"{folder}/lists")
 
     wanted = known.select("user", "category", "known", F.explode(F.sequence(F.lit(1), F.col("known") + k)).alias("place"))
-    worth = wanted.join(lists, ["category", "place"]).groupBy("user", "product").agg(
-        F.max(F.col("known") * F.col("share") + general_taste * F.col("popularity")).alias("worth"))
-    new = worth.join(owned.where("not held_back").select("user", "product"), ["user", "product"], "left_anti")
+    worth = F.col("known") * F.col("share") + general_taste * F.col("popularity")
+    listed = wanted.join(lists, ["category", "place"]).select("user", "product", worth.alias("worth"), F.lit(False).alias("owned"))
+    mine = own.where("not held_back").select("user", "product", F.lit(None).cast("double").alias("worth"), F.lit(True).alias("owned"))
+    new = listed.unionByName(mine).groupBy("user", "product").agg(
+        F.max("worth").alias("worth"), F.max("owned").alias("owned")).where("not owned")
     order = Window.partitionBy("user").orderBy(F.col("worth").desc(), "product")
     return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user", "rank", "product")
 

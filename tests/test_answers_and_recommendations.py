@@ -97,3 +97,13 @@ def test_recommendations_find_what_was_held_back(spark, tables_dir):
     owned = user_products(parse_click_lines(read_table(spark, tables_dir, "product_clicks"))).cache()
     popular = recommend_products(owned.withColumn("category", F.lit("all")))
     assert share_found(recommend_products(owned), owned) >= 0.9 * share_found(popular, owned)
+
+
+def test_what_users_might_like_is_not_shuffled(spark, tmp_path):
+    rows = [(f"u{n % 7}", f"p{n * n % 23}", f"c{n % 3}", False) for n in range(90)]
+    spark.createDataFrame(rows, "user string, product string, category string, held_back boolean").distinct().write.parquet(
+        str(tmp_path / "owned"))
+    recommended = recommend_products(spark.read.parquet(str(tmp_path / "owned")), 3)
+    plan = recommended._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan
+    assert "Exchange" not in plan[:plan.index("Generate explode")]
