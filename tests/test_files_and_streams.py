@@ -381,3 +381,15 @@ def test_convert_format_keeps_a_column_that_is_always_null(spark, tmp_path):
     spark.createDataFrame([(None, 1), (None, 2)], "name string, n int").write.json(src)
     out = people.convert_format(spark, src, str(tmp_path / "pq"))
     assert [r.name for r in out.collect()] == [None, None]
+
+
+def test_a_batch_of_one_file_takes_few_tasks(spark, tmp_path):
+    """Each batch loads and stores every part of the state and writes a file for each, so there are few."""
+    root, before = str(tmp_path / "in"), spark.conf.get("spark.sql.shuffle.partitions")
+    _write(f"{root}/f0.txt", " ".join(f"word{n}" for n in range(500)) + "\n", 1_700_000_000)
+    assert streams.file_word_counts(spark, root, str(tmp_path / "o1"), str(tmp_path / "c1")).count() == 500
+    assert streams.running_word_count(spark, root, str(tmp_path / "o2"), str(tmp_path / "c2")).count() == 500
+    for folder in (tmp_path / "o1" / "batch_id=0", tmp_path / "o2"):
+        assert len(list(folder.glob("*.parquet"))) <= streams.FILE_PARTITIONS
+    assert len(list((tmp_path / "c2" / "state" / "0").glob("[0-9]*"))) == streams.FILE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
