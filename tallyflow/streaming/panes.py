@@ -5,7 +5,8 @@ Every micro-batch
 1. counts its own rows per slide-wide pane and key and writes these counts to the pane log, in a folder of
    the pane's hour and the batch (a retried batch replaces what it wrote);
 2. finds the window hours that its panes touch, reads the log of these hours only, and adds up their panes;
-3. replaces these window hours in the result.
+3. stores these window hours anew in the result. The last few versions of an hour stay, so that whoever is
+   reading the result meanwhile finds all files; the latest one counts.
 
 Nothing is kept in memory or in a state store between batches, so a stream may run for years. A late row
 touches its old hour again and counts there. The pane log lies in the checkpoint folder: a stream that
@@ -25,6 +26,8 @@ from tallyflow.streaming.runner import BatchFunction, foreach_batch, read_or_emp
 _HOUR_US = 3_600_000_000
 #: Up to so many hours are named in the path to read; with more, the whole log is listed.
 _NAMED_HOURS = 200
+#: Versions of a window hour that the result holds: a reader has the time of all batches but one to finish.
+_VERSIONS = 4
 
 
 def _hour(micros: Column) -> Column:
@@ -65,9 +68,10 @@ def window_batch_writer(spark: SparkSession, ts: str, keys: list[str], measure:
         windows = windows_from_panes(_logged_panes(spark, pane_log, needed), keys, measure, length_seconds, slide_seconds)
         windows = windows.where(_hour(F.unix_micros("window_start")).isin(hours))
         rows = finish(windows) if finish else windows
-        rows.withColumn("window_hour", _hour(F.unix_micros(window_column))).repartitionByRange(
+        rows.withColumn("version", F.lit(batch_id).cast("bigint")).withColumn(
+            "window_hour", _hour(F.unix_micros(window_column))).withColumn("slot", F.lit(batch_id % _VERSIONS)).repartitionByRange(
             "window_hour", F.xxhash64(*rows.columns)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("window_hour").parquet(output)
+            "partitionOverwriteMode", "dynamic").partitionBy("window_hour", "slot").parquet(output)
 
     return process
 
@@ -88,5 +92,7 @@ def maintain_windows(rows: DataFrame, ts: str, keys: list[str], measure: str, ou
 
 
 def read_windows(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The maintained result, without its partition column (empty when nothing was written)."""
-    return read_or_empty(spark, output, schema + ", window_hour bigint").drop("window_hour")
+    """The maintained result (empty when nothing was written). It may be read while the stream goes on."""
+    stored = read_or_empty(spark, output, schema + ", version bigint, window_hour bigint, slot int")
+    latest = stored.groupBy("window_hour").agg(F.max("version").alias("version"))
+    return stored.join(latest, ["window_hour", "version"], "left_semi").drop("window_hour", "version", "slot")

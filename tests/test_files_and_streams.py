@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.plans import people, students, words
 from tallyflow.sources.files import read_text_files
 from tallyflow.streaming import jobs as streams
+from tallyflow.streaming.panes import read_windows, window_batch_writer
 
 
 def _write(path, text, mtime):
@@ -393,3 +394,16 @@ def test_a_batch_of_one_file_takes_few_tasks(spark, tmp_path):
         assert len(list(folder.glob("*.parquet"))) <= streams.FILE_PARTITIONS
     assert len(list((tmp_path / "c2" / "state" / "0").glob("[0-9]*"))) == streams.FILE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_result_can_be_read_while_a_batch_replaces_it(spark, tmp_path):
+    output, schema = str(tmp_path / "out"), "window_start timestamp, window_end timestamp, term string, n bigint"
+    write = window_batch_writer(spark, "ts", ["term"], "n", output, str(tmp_path / "panes"), 10, 10)
+    rows = spark.createDataFrame([(dt.datetime(2026, 3, 2), "rain")], "ts timestamp, term string")
+    write(rows, 0)
+    reader = read_windows(spark, output, schema)
+    write(rows, 1)
+    assert [row["n"] for row in reader.collect()] == [1]
+    for batch in (1, 2, 3, 4, 5):  # the first one again
+        write(rows, batch)
+    assert [row["n"] for row in read_windows(spark, output, schema).collect()] == [6]
