@@ -407,3 +407,13 @@ def test_a_result_can_be_read_while_a_batch_replaces_it(spark, tmp_path):
     for batch in (1, 2, 3, 4, 5):  # the first one again
         write(rows, batch)
     assert [row["n"] for row in read_windows(spark, output, schema).collect()] == [6]
+
+
+def test_a_restart_keeps_the_parts_of_its_state(spark, tmp_path):
+    root, out, ck = (str(tmp_path / name) for name in ("in", "out", "ck"))
+    _write(f"{root}/f0.txt", "a b a\n", 1_700_000_000)
+    streams.running_word_count(spark, root, out, ck, partitions=3)
+    _write(f"{root}/f1.txt", "b c\n", 1_700_000_010)
+    second = streams.running_word_count(spark, root, out, ck)
+    assert {r.word: r["count"] for r in second.collect()} == {"a": 2, "b": 2, "c": 1}
+    assert len(list((tmp_path / "ck" / "state" / "0").glob("[0-9]*"))) == 3
