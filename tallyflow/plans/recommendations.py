@@ -46,7 +46,7 @@ def recommend_products(owned: DataFrame, k: int = 10, general_taste: float = GEN
     as new. A user gets fewer than ``k`` only if fewer products are new to them.
     """
     spark = owned.sparkSession
-    own = spread(owned, owned.count(), "user")
+    own = spread(owned, k * owned.count(), "user")  # each product of a user may bring k candidates
     everything = own.groupBy("user", "product").agg(F.first("held_back").alias("held_back")).withColumn(
         "category", F.lit(_EVERYTHING))
     learned = F.sum(F.when(F.col("held_back"), 0).otherwise(1))
