@@ -67,54 +67,58 @@ def heavy_hitters(df: DataFrame, column: str, counters: int = 200) -> DataFrame:
     return summaries.groupBy("item").agg(F.sum("count").alias("count"))
 
 
-def windowed_misra_gries_state(window_col: str, item: str, counters: int, window_ms: int):
+def windowed_misra_gries_state(item: str, counters: int, length_us: int, slide_us: int, span_us: int):
     """State function for ``applyInPandasWithState`` keeping Misra-Gries summaries of open windows.
 
-    The group key is a shard id; its state holds, for every window still open (window start in
-    ``window_col``, epoch microseconds), at most ``counters`` (item, count) pairs. State size is
-    bounded by (open windows) x ``counters`` whatever the volume or number of distinct items. Rows
-    arrive in Arrow-sized batches and are folded in one batch at a time. Once the watermark passes a
-    window's end (start + ``window_ms``), its summary is emitted as ``(shard, window, item, count)``
-    rows and dropped; rows of windows that closed earlier are late and are discarded.
+    The first column of the group key is a stretch of time, given by its start: the group keeps the windows
+    that start within ``span_us`` microseconds from there. Its state holds at most ``counters`` (item, count)
+    pairs for each of them that is still open, so it is bounded by the stretch, whatever the volume, the number
+    of distinct items or the time that a batch spans. A row has the starts of the first and last window that
+    it belongs to (``first_us`` and ``last_us``, epoch microseconds). Rows arrive in Arrow-sized batches and are
+    folded in one batch at a time. Once the watermark passes a window's end, its summary is emitted as
+    ``(window_us, item, count)`` rows and dropped; rows of windows that closed earlier are late and are discarded.
     """
     import pandas as pd
 
+    def open_at(windows: pd.Series, watermark_ms: int) -> pd.Series:
+        return (windows + length_us) // 1000 > watermark_ms
+
+    def counts_per_window(batch: pd.DataFrame) -> pd.DataFrame:
+        counted = batch.groupby(["first_us", "last_us", item]).size().rename("count").reset_index()
+        steps = range(0, int((counted["last_us"] - counted["first_us"]).max()) + 1, slide_us)
+        placed = pd.concat([counted.assign(window_us=counted["first_us"] + step) for step in steps])
+        return placed.loc[placed["window_us"] <= placed["last_us"], ["window_us", item, "count"]]
+
     def reduce_per_window(held: pd.DataFrame) -> pd.DataFrame:
-        sizes = held.groupby(window_col)[item].transform("size")
-        if (sizes <= counters).all():
+        held = held.sort_values("count", ascending=False, kind="stable")
+        place = held.groupby("window_us").cumcount()
+        if (place < counters).all():
             return held
-        cut = held.groupby(window_col)["count"].transform(
-            lambda c: c.nlargest(counters + 1).iloc[-1] if len(c) > counters else 0)
-        held = held.assign(count=(held["count"] - cut).clip(lower=0))
-        return held.sort_values("count", ascending=False, kind="stable").groupby(window_col).head(counters)
+        cut = held[place == counters].set_index("window_us")["count"]
+        held["count"] -= held["window_us"].map(cut).fillna(0).astype("int64")
+        return held[place < counters]
 
     def update(key, batches, state):
-        shard = key[0]
         watermark_ms = state.getCurrentWatermarkMs()
-        if state.exists:
-            windows, items, counts = state.get
-            held = pd.DataFrame({window_col: list(windows), item: list(items), "count": list(counts)})
-        else:
-            held = pd.DataFrame({window_col: pd.Series([], dtype="int64"), item: pd.Series([], dtype=object),
-                                 "count": pd.Series([], dtype="int64")})
+        windows, items, counts = state.get if state.exists else ([], [], [])
+        held = pd.DataFrame({"window_us": pd.Series(list(windows), dtype="int64"), item: pd.Series(list(items), dtype=object),
+                             "count": pd.Series(list(counts), dtype="int64")})
         if not state.hasTimedOut:
             for batch in batches:
-                batch = batch[batch[window_col] // 1000 + window_ms > watermark_ms]
                 if batch.empty:
                     continue
-                counted = batch.groupby([window_col, item]).size().rename("count").reset_index()
-                held = pd.concat([held, counted]).groupby([window_col, item], as_index=False)["count"].sum()
+                fresh = counts_per_window(batch)
+                fresh = fresh[fresh["window_us"].between(key[0], key[0] + span_us - 1) & open_at(fresh["window_us"], watermark_ms)]
+                held = pd.concat([held, fresh]).groupby(["window_us", item], as_index=False)["count"].sum()
                 held = reduce_per_window(held)
-        closed = held[held[window_col] // 1000 + window_ms <= watermark_ms]
-        held = held[held[window_col] // 1000 + window_ms > watermark_ms]
+        still_open = open_at(held["window_us"], watermark_ms)
+        closed, held = held[~still_open], held[still_open]
         if held.empty:
             state.remove()
         else:
-            state.update((held[window_col].astype("int64").tolist(), held[item].tolist(),
-                          held["count"].astype("int64").tolist()))
-            state.setTimeoutTimestamp(int(held[window_col].min() // 1000 + window_ms))
+            state.update((held["window_us"].tolist(), held[item].tolist(), held["count"].tolist()))
+            state.setTimeoutTimestamp(int(held["window_us"].min() + length_us) // 1000)
         if not closed.empty:
-            yield pd.DataFrame({"shard": shard, window_col: closed[window_col].astype("int64"),
-                                item: closed[item], "count": closed["count"].astype("int64")})
+            yield closed
 
     return update

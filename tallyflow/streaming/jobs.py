@@ -13,7 +13,7 @@ hot-products jobs close windows behind a watermark and drop their state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -54,6 +54,8 @@ from tallyflow.streaming.sources import decoded_bodies, line_stream, table_strea
 TOP_K = 3
 #: Tasks of each shuffle where a batch is one text file: more of them only add to the time of every batch.
 FILE_PARTITIONS = 4
+#: Windows in a row whose summaries of products are kept together.
+SUMMARY_WINDOWS = 60
 
 
 # ----------------------------------------------------------------------------- stream transforms
@@ -549,24 +551,32 @@ def approx_hot_products(spark: SparkSession, source_folder: str, output: str, ch
                         max_files_per_trigger: int = 1, trigger: dict | None = None, wait: bool = True):
     """Estimated top ``k`` products per sliding window of an endless click stream, in bounded state.
 
-    Every click is placed in its ``length / slide`` windows and in one of ``shards`` shards chosen by
-    its click id, so a hot product or a busy window is spread over several tasks. Each shard keeps a
-    Misra-Gries summary of at most ``counters`` products per open window; when the watermark passes
+    Every click counts in its ``length / slide`` windows, within one of ``shards`` shards chosen by its
+    click id, so a hot product or a busy window is spread over several tasks. Each shard keeps a
+    Misra-Gries summary of at most ``counters`` products per open window, those of ``SUMMARY_WINDOWS``
+    windows in a row together, so a batch that spans days is many small groups. When the watermark passes
     a window's end its summaries are emitted, summed per product across shards and ranked. An
     estimate is never above the true count and at most ``clicks in window / (counters + 1)`` below.
     Output rows: ``(window_start, window_end, rank, product, click_estimate)`` under
     ``output/batch_id=<n>``.
     """
+    length_us, slide_us = length_seconds * 1_000_000, slide_seconds * 1_000_000
+    span_us = SUMMARY_WINDOWS * slide_us
+
+    def start_of(micros: Column, step: int) -> Column:
+        return micros - F.pmod(micros, F.lit(step))
+
     clicks = table_stream(spark, source_folder, max_files_per_trigger=max_files_per_trigger)
-    parsed = parse_click_lines(clicks).where(F.col("product").isNotNull()).withWatermark("received_at", watermark)
+    parsed = parse_click_lines(clicks).where("product IS NOT NULL AND received_at IS NOT NULL").withWatermark("received_at", watermark)
+    arrival = F.unix_micros("received_at")
     placed = parsed.select(
-        F.unix_micros(F.window("received_at", f"{length_seconds} seconds", f"{slide_seconds} seconds").start)
-        .alias("window_us"),
+        start_of(arrival - length_us, slide_us).alias("before_us"), start_of(arrival, slide_us).alias("last_us"),
         F.pmod(F.xxhash64("click_id"), F.lit(shards)).cast("int").alias("shard"),
-        "product", "received_at")
-    summaries = placed.groupBy("shard").applyInPandasWithState(
-        windowed_misra_gries_state("window_us", "product", counters, length_seconds * 1000),
-        "shard int, window_us long, product string, count long",
+        "product", "received_at").withColumn("first_us", F.col("before_us") + slide_us).drop("before_us")
+    spans = F.sequence(start_of(F.col("first_us"), span_us), start_of(F.col("last_us"), span_us), F.lit(span_us).cast("bigint"))
+    summaries = placed.withColumn("span_us", F.explode(spans)).groupBy("span_us", "shard").applyInPandasWithState(
+        windowed_misra_gries_state("product", counters, length_us, slide_us, span_us),
+        "window_us long, product string, count long",
         "windows array<long>, items array<string>, counts array<long>",
         "append", GroupStateTimeout.EventTimeTimeout)
 

@@ -220,6 +220,23 @@ def test_approx_hot_products_within_bound(spark, tmp_path):
     assert {r.product for r in got if r["rank"] == 1} == {exact.most_common(1)[0][0]}
 
 
+def test_approx_hot_products_keep_each_stretch_of_time_apart(spark, tmp_path):
+    base = dt.datetime(2026, 3, 2, 10, 0, 0)
+    rows = [(i, base + dt.timedelta(seconds=7 * i), f"u0 p{i % 4} cat") for i in range(1000)]
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _click_files(spark, src, [rows, [(9999, base + dt.timedelta(days=1), "u0 p1 cat")]])
+    query = streams.approx_hot_products(spark, src, out, str(tmp_path / "ck"), k=4, shards=1, wait=False)
+    query.awaitTermination()
+    # Two hours of clicks in one batch: no group holds more than its ten minutes of windows.
+    assert query.recentProgress[0].stateOperators[0].numRowsTotal >= 12
+    exact = Counter()
+    for _, t, line in rows:
+        last = t.replace(second=t.second // 10 * 10)
+        exact.update((last - dt.timedelta(seconds=10 * k), line.split(" ")[1]) for k in range(6))
+    got = {(r.window_start, r.product): r.click_estimate for r in spark.read.parquet(out).collect()}
+    assert got == exact
+
+
 def test_changed_totals_resolve_to_latest(spark, tmp_path):
     from tallyflow.streaming.incremental import maintain_totals, read_totals
 
