@@ -31,7 +31,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, text offsets in them) for consecutive rows; a null is empty."""
     texts = texts.cast(pa.large_string())
     if texts.null_count:
@@ -43,7 +43,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + slice_bytes, "right")) - 1
         end = min(max(end, start + 1), start + SLICE_TEXTS, len(texts))
         yield start, data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start]
         start = end

@@ -28,6 +28,9 @@ HASH_BITS = 18
 SAMPLE_ROWS = 20_000
 #: N-grams that get a weight: those whose presence says most about the label.
 FEATURES = 3_000
+#: Texts are worked on in slices of about this many bytes: each byte begins an n-gram of every length, and
+#: all n-grams of a slice are in memory at once.
+SLICE_BYTES = 250_000
 #: A text with this score or more is toxic.
 THRESHOLD = 0.3
 
@@ -42,12 +45,14 @@ class ToxicityModel:
 
 def _present(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, feature) pairs of a slice, of the wanted features only."""
-    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     found = []
     for features, whole in hashed_ngrams(data, offsets, LENGTHS, HASH_BITS):
         at = np.flatnonzero(whole & wanted[features] if wanted is not None else whole)
         found.append((texts[at] << HASH_BITS) | features[at])
-    pairs = np.unique(np.concatenate(found))
+    pairs = np.concatenate(found)
+    pairs.sort()
+    pairs = pairs[np.diff(pairs, prepend=np.int32(-1)) > 0]
     return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 
@@ -55,9 +60,11 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     counts = np.zeros((2, 1 << HASH_BITS), np.int64)
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, data, offsets in text_slices(batch.column(0)):
+        for first, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
             texts, features = _present(data, offsets)
-            np.add.at(counts, (toxic[first + texts], features), 1)
+            labels = toxic[first + texts]
+            for label in (0, 1):
+                counts[label] += np.bincount(features[labels == label], minlength=1 << HASH_BITS)
     seen = np.flatnonzero(counts.sum(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(row[seen]) for row in counts)],
                                      names=["feature", "clean", "toxic"])
@@ -66,11 +73,11 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _chosen_features(wanted: np.ndarray):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(0)):
+            for first, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
                 texts, features = _present(data, offsets, wanted)
                 ends = np.searchsorted(texts, np.arange(len(offsets))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(ends, features), batch.column(1).slice(first, len(offsets) - 1)],
+                    [pa.ListArray.from_arrays(ends, features.astype(np.int64)), batch.column(1).slice(first, len(offsets) - 1)],
                     names=["features", "toxic"])
     return of_batches
 
@@ -123,7 +130,7 @@ def _scores(model: ToxicityModel, text_column: str, columns: list[str]):
         for batch in batches:
             rows = batch.column(0)
             kept = pa.StructArray.from_arrays([rows.field(name) for name in columns], columns)
-            for first, data, offsets in text_slices(rows.field(text_column)):
+            for first, data, offsets in text_slices(rows.field(text_column), SLICE_BYTES):
                 texts, features = _present(data, offsets, wanted)
                 margin = np.bincount(texts, model.weights[features], len(offsets) - 1) + model.intercept
                 yield pa.RecordBatch.from_arrays(

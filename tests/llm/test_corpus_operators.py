@@ -4,9 +4,12 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from itertools import combinations
 
+import pyarrow as pa
+
 from tallyflow.llm import exact_dedup, language, packing, toxicity
 from tallyflow.llm.decontamination import contaminated_documents
 from tallyflow.llm.near_dedup import near_duplicate_groups
@@ -105,3 +108,15 @@ def test_classifiers_do_well_on_held_out_documents(spark, tables_dir):
                       "WHERE held_out AND lang IS NOT NULL AND lang_pred <> 'und'").first()[0]
     assert toxic > 0.9
     assert right > 0.9
+
+
+def test_counting_ngrams_needs_little_memory():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([k % 2 for k in range(500)], pa.int32())], names=["text", "toxic"])
+    tracemalloc.start()
+    counted = next(toxicity._class_counts(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted.num_rows > 0
+    assert peak < 60_000_000
