@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm.bloom import key_filter, matching, with_membership, words_for
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.shingles import shingle_sets
-from tallyflow.llm.storage import stored
+from tallyflow.llm.storage import TEXT_ROWS, stored
 from tallyflow.llm.textarrays import mixed, text_slices
 from tallyflow.session import read_table
 
@@ -159,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     should be unique; rows that repeat an id are judged by their own texts.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    signatures = stored(texts.mapInArrow(_signatures(shingle_words), _SIGNATURE), "signatures")
+    signatures = stored(texts.mapInArrow(_signatures(shingle_words), _SIGNATURE), "signatures", TEXT_ROWS)
     full = signatures.where("size > 0 and id is not null")
     groups = _components(texts, full, shingle_words, percent)
 
@@ -190,7 +190,7 @@ def _components(texts: DataFrame, full: DataFrame, shingle_words: int, percent:
     texts = with_membership(texts.withColumn("hash", F.xxhash64("id")), "hash",
                             key_filter(ids, "hash", words), words, "needed").where("needed")
     sets = stored(texts.select("id", "text").mapInArrow(_sets(shingle_words), "id bigint, shingles array<bigint>"),
-                  "sets")
+                  "sets", TEXT_ROWS)
 
     heads = stored(members.groupBy("bucket").agg(F.min("id").alias("head")), "heads")
     stars = stored(members.join(heads, "bucket").where("id <> head").groupBy("id", "head").count()

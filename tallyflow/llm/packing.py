@@ -26,17 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow.llm.numbering import numbered
-from tallyflow.llm.storage import stored
+from tallyflow.llm.storage import TEXT_ROWS, stored
 from tallyflow.session import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a worker process remembers from one slice of text to the next.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
 #: Words that the tokenizer takes at once; it needs about a kilobyte for each of them meanwhile.
-_ENCODED_WORDS = 10_000
-_SLICE_BYTES = 3_000_000
+_ENCODED_WORDS = 5_000
+_SLICE_BYTES = 2_000_000
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -258,7 +258,7 @@ def packed_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = Fals
     its documents or their attention cost are; the latter two allow all that its tokens do."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    return packed(stored(token_pieces(docs, tokenizer_json, with_ids=with_ids), "pieces"),
+    return packed(stored(token_pieces(docs, tokenizer_json, with_ids=with_ids), "pieces", TEXT_ROWS),
                   SEQUENCE_TOKENS, SEQUENCE_TOKENS, SEQUENCE_TOKENS ** 2)
 
 
