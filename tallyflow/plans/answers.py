@@ -5,6 +5,9 @@ word. Its words are ordered by the most that each can add to a score. A line who
 weakest of the search has no other one, and then it must be among the best lines of that word alone. For a
 stronger word, only lines are read in which it weighs enough to reach the score that is already certain:
 the tenth best of any single word. The result is the same as if every line were scored.
+
+A common word stands in many lines, so rows are dealt out by word and line, in tasks of bounded size. The
+words that are searched for at all are few next to the lines and go to every task.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.relational import spread
 from tallyflow.session import read_table, run_folder
 
 #: BM25: how soon repeats of a word stop counting, and how much long lines are held back.
@@ -39,8 +43,9 @@ def _weighted_words(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, int]
     """``(word, line_id, weight)`` for the given words, without the rarity of the word; and the number of lines."""
     texts = lines.select("line_id", words_of(F.col("value")).alias("words")).withColumn("length", F.size("words"))
     total, mean = texts.agg(F.count(F.lit(1)), F.avg("length")).first()
-    counts = texts.select("line_id", "length", F.explode("words").alias("word")).join(words, "word", "left_semi").groupBy(
-        "word", "line_id", "length").agg(F.count(F.lit(1)).alias("times"))
+    found = texts.select("line_id", "length", F.explode("words").alias("word")).join(F.broadcast(words), "word", "left_semi")
+    counts = spread(found, round(total * (mean or 0)), "word", "line_id").groupBy("word", "line_id", "length").agg(
+        F.count(F.lit(1)).alias("times"))
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean or 1.0))
     weight = (SATURATION + 1) * F.col("times") / (F.col("times") + held_back)
     return counts.select("word", "line_id", weight.alias("weight"), F.floor(weight * _STEPS).cast("int").alias("step")), total
@@ -56,13 +61,15 @@ def best_answers(queries: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame
     weighted, total = _weighted_words(lines, asked.select("word").distinct())
     weighted.write.parquet(f"{folder}/words")
     weighted = spark.read.parquet(f"{folder}/words")
+    rows = weighted.count()
 
     found_in = weighted.groupBy("word").agg(F.count(F.lit(1)).alias("lines"), F.max("weight").alias("most"))
     rarity = F.log(1 + (total - F.col("lines") + 0.5) / (F.col("lines") + 0.5))
     rarities = found_in.select("word", rarity.alias("rarity"), "most")
     best = Window.partitionBy("word").orderBy(F.col("score").desc(), "line_id")
-    alone = weighted.join(rarities, "word").select("word", "line_id", F.round(F.col("rarity") * F.col("weight"), 6).alias("score"))
-    alone = alone.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    alone = weighted.join(F.broadcast(rarities), "word").select(
+        "word", "line_id", F.round(F.col("rarity") * F.col("weight"), 6).alias("score"))
+    alone = spread(alone, rows, "word", "line_id").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
     alone.write.parquet(f"{folder}/alone")
     alone = spark.read.parquet(f"{folder}/alone")
 
@@ -73,15 +80,29 @@ def best_answers(queries: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame
         F.coalesce(F.sum(F.col("rarity") * F.col("most")).over(weakest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         .alias("weaker"),
         F.coalesce(F.max("certain").over(Window.partitionBy("query")), F.lit(0.0)).alias("reached"))
+    bounds.write.parquet(f"{folder}/bounds")
+    bounds = spark.read.parquet(f"{folder}/bounds")
     least = F.greatest((F.col("reached") - F.col("weaker") - _ROUNDING) / F.col("rarity"), F.lit(0.0))
     stronger = bounds.where("place > 1").select("query", "word", "most", least.alias("least")).where("least <= most").select(
         "query", "word", "least", F.explode(F.sequence(F.floor(F.col("least") * _STEPS).cast("int"),
                                                        F.floor(F.col("most") * _STEPS).cast("int"))).alias("step"))
-    candidates = stronger.join(weighted, ["word", "step"]).where("weight >= least").select("query", "line_id").unionByName(
-        bounds.where("place = 1").select("query", "word").join(alone, "word").select("query", "line_id")).distinct()
-
-    scores = (candidates.join(bounds.select("query", "word", "rarity"), "query").join(weighted, ["word", "line_id"])
-              .groupBy("query", "line_id").agg(F.round(F.sum(F.col("rarity") * F.col("weight")), 6).alias("score")))
+    needed = F.broadcast(stronger.groupBy("word").agg(F.min("least").alias("needed")))
+    heavy = weighted.join(needed, "word").where("weight >= needed").drop("needed")
+    candidates = spread(stronger, rows, "word", "step").join(spread(heavy, rows, "word", "step"), ["word", "step"]).where(
+        "weight >= least").select("query", "line_id").unionByName(
+        bounds.where("place = 1").select("query", "word").join(alone, "word").select("query", "line_id"))
+    candidates.write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    candidates = spread(candidates, candidates.count(), "query", "line_id").distinct()
+
+    pairs = candidates.join(bounds.select("query", "word", "rarity"), "query")
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    scored = pairs.count()
+    both = rows + scored
+    scores = spread(pairs, both, "word", "line_id").join(spread(weighted, both, "word", "line_id"), ["word", "line_id"])
+    scores = spread(scores, scored, "query", "line_id").groupBy("query", "line_id").agg(
+        F.round(F.sum(F.col("rarity") * F.col("weight")), 6).alias("score"))
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), "line_id")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query", "rank", "line_id", "score")

@@ -8,6 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.operators import relational
+from tallyflow.plans import answers
 from tallyflow.plans.answers import best_answers, searched_queries
 from tallyflow.plans.clicks import parse_click_lines
 from tallyflow.plans.recommendations import recommend_products, share_found, user_products
@@ -48,6 +50,18 @@ def test_best_answers_equal_scoring_every_line(spark, k):
     assert [row[3] for row in rows] == pytest.approx([row[3] for row in expected], abs=2e-6)
 
 
+def test_lines_of_a_common_word_are_dealt_to_many_tasks(spark, tmp_path, monkeypatch):
+    """Each task writes a file; every line has the same word."""
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(answers, "run_folder", lambda *_: str(tmp_path))
+    lines = [(n, "common" + " other" * (n % 3)) for n in range(2000)]
+    found = best_answers(spark.createDataFrame([("common other",)], "query string"),
+                         spark.createDataFrame(lines, "line_id long, value string"))
+    assert sorted(tuple(row)[:3] for row in found.collect()) == [row[:3] for row in scored(["common other"], lines, 10)]
+    sizes = spark.read.parquet(str(tmp_path / "words")).groupBy(F.input_file_name()).count().collect()
+    assert max(row["count"] for row in sizes) < 200
+
+
 def test_queries_are_sets_of_words(spark):
     lines = ["s1 Red, red shoes!", "s2 shoes RED", "s3", "s4 ", "s5 ...", "", " Zebra", "s6 é-e"]
     found = searched_queries(spark.createDataFrame([(line,) for line in lines], "line string"))
