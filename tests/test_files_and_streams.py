@@ -434,3 +434,27 @@ def test_a_restart_keeps_the_parts_of_its_state(spark, tmp_path):
     second = streams.running_word_count(spark, root, out, ck)
     assert {r.word: r["count"] for r in second.collect()} == {"a": 2, "b": 2, "c": 1}
     assert len(list((tmp_path / "ck" / "state" / "0").glob("[0-9]*"))) == 3
+
+
+def test_checkpoint_files_on_a_local_disk_take_no_processes(spark, tmp_path):
+    """A query renames them itself; the session keeps its settings, and its own choice of a class counts."""
+    from tallyflow.session import on_local_disk, setting
+    from tallyflow.streaming.runner import foreach_batch
+    from tallyflow.streaming.sources import text_file_stream
+
+    root, name = str(tmp_path / "in"), "spark.sql.streaming.checkpointFileManagerClass"
+    _write(f"{root}/f0.txt", "a b\n", 1_700_000_000)
+    used = []
+
+    def note(batch, batch_id):
+        used.append(batch.sparkSession.conf.get(name, None))
+
+    foreach_batch(text_file_stream(spark, root), note, str(tmp_path / "c1"))
+    assert used.pop().endswith(".FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(name, None) is None
+    package = "streaming" if spark.version.startswith("4.0.") else "streaming.checkpointing"
+    chosen = f"org.apache.spark.sql.execution.{package}.FileContextBasedCheckpointFileManager"
+    with setting(spark, name, chosen):
+        foreach_batch(text_file_stream(spark, root), note, str(tmp_path / "c2"))
+    assert used == [chosen]
+    assert on_local_disk(spark, "file:/data") and not on_local_disk(spark, "hdfs://nn/data")
